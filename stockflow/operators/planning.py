@@ -1,0 +1,407 @@
+"""Exact and greedy transfer planning for one item, on small NumPy arrays.
+
+This is the per-item kernel run by :mod:`stockflow.operators.allocation`
+inside ``applyInPandas``: Spark groups the pruned lanes of each item and this
+module decides the quantities.  A plan gives every lane a whole quantity that
+is 0 or between its ``lo`` and ``hi``; per sending lot the total is at most
+its cap, per receiver at most its need (when limited), and for lot items the
+shelf-life rule holds: for receiver j and provider lot i in expiry order,
+the load of j up to i (units received from lots sorted up to i, plus j's own
+sendable lots sorted up to i less what they ship out) may not exceed
+u(j) * (d(i) - s(i)) whenever i ships to j, or i is j's own lot and j
+receives a lot sorted before i.
+
+``fold`` builds a plan greedily.  ``search`` runs a branch-and-bound over lane
+activation and integrality with a small simplex for the relaxations; its
+budget counts relaxations solved, so reruns give the same plan.
+"""
+
+from __future__ import annotations
+
+import heapq
+from dataclasses import dataclass, field
+
+import numpy as np
+
+EPS = 1e-9
+
+
+@dataclass
+class ItemNetwork:
+    """The planning problem of one item.
+
+    Lanes l: sender lot index ``lane_lot[l]``, receiver index ``lane_recv[l]``,
+    bounds ``lo``/``hi`` and weight ``w``.  Lots i (all sendable lots of the
+    item, in expiry order): site ``lot_site``, ``cap``, stock ``qty`` and
+    shelf limit per receiver.  Receivers j: site ``recv_site``, ``need``
+    (-1 means no limit) and daily use ``use``.
+    """
+
+    lane_lot: np.ndarray
+    lane_recv: np.ndarray
+    lo: np.ndarray
+    hi: np.ndarray
+    w: np.ndarray
+    lot_site: list
+    cap: np.ndarray
+    qty: np.ndarray
+    lot_days: np.ndarray
+    lot_ship: np.ndarray
+    recv_site: list
+    need: np.ndarray
+    use: np.ndarray
+    shelf: bool
+    # derived
+    own: dict = field(default_factory=dict)
+    limit: np.ndarray | None = None
+
+    def __post_init__(self):
+        n_lots, n_recv = len(self.lot_site), len(self.recv_site)
+        site_lots: dict = {}
+        for i, s in enumerate(self.lot_site):
+            site_lots.setdefault(s, []).append(i)
+        # own[j]: lot indices held at receiver j's site
+        self.own = {j: site_lots.get(s, []) for j, s in enumerate(self.recv_site)}
+        # limit[j, i] = floor(u_j * (d_i - s_i)), the shelf-life limit at position i
+        lim = np.floor(np.outer(self.use, self.lot_days - self.lot_ship) + EPS) if n_recv and n_lots else np.zeros((n_recv, n_lots))
+        self.limit = lim
+        self.is_own = np.zeros((n_recv, n_lots), dtype=bool)
+        for j, lots in self.own.items():
+            self.is_own[j, lots] = True
+        self.lane_of = {(int(self.lane_lot[l]), int(self.lane_recv[l])): l for l in range(len(self.lo))}
+
+
+def score(net: ItemNetwork, x: np.ndarray) -> int:
+    return int(np.dot(net.w, x))
+
+
+def violations(net: ItemNetwork, x: np.ndarray) -> list:
+    """Every broken rule of plan ``x`` (integers per lane); empty when the plan is valid."""
+    out = []
+    x = np.asarray(x, dtype=np.int64)
+    for l in range(len(x)):
+        if x[l] < 0 or (0 < x[l] < net.lo[l]) or x[l] > net.hi[l]:
+            out.append(("lane", l, int(x[l])))
+    sent = np.bincount(net.lane_lot, weights=x, minlength=len(net.lot_site))
+    for i in np.nonzero(sent > net.cap + EPS)[0]:
+        out.append(("sender", int(i), int(sent[i])))
+    got = np.bincount(net.lane_recv, weights=x, minlength=len(net.recv_site))
+    for j in range(len(net.recv_site)):
+        if net.need[j] >= 0 and got[j] > net.need[j] + EPS:
+            out.append(("receiver", j, int(got[j])))
+    if net.shelf:
+        for j in range(len(net.recv_site)):
+            load, active = _loads(net, x, sent, j)
+            bad = active & (load > net.limit[j] + EPS)
+            for i in np.nonzero(bad)[0]:
+                out.append(("shelf", (j, int(i)), int(load[i])))
+    return out
+
+
+def _loads(net: ItemNetwork, x, sent, j):
+    """Load of receiver j at each lot position, and which positions bind."""
+    n_lots = len(net.lot_site)
+    inbound = np.zeros(n_lots)
+    lanes = np.nonzero(net.lane_recv == j)[0]
+    np.add.at(inbound, net.lane_lot[lanes], x[lanes])
+    own = net.is_own[j]
+    stay = np.where(own, net.qty - sent, 0.0)
+    load = np.cumsum(inbound + stay)
+    received_before = np.concatenate([[0.0], np.cumsum(inbound)[:-1]]) > 0
+    active = (inbound > 0) | (own & received_before)
+    return load, active
+
+
+def fold(net: ItemNetwork, order: np.ndarray) -> np.ndarray:
+    """Greedy plan: lanes in ``order`` each take the most units that keep every rule.
+
+    A lane whose largest legal quantity is below its ``lo`` is skipped.
+    """
+    n_lots, n_recv = len(net.lot_site), len(net.recv_site)
+    x = np.zeros(len(net.lo), dtype=np.int64)
+    cap_left = net.cap.astype(np.float64).copy()
+    need_left = np.where(net.need >= 0, net.need, np.inf).astype(np.float64)
+    inbound = np.zeros((n_recv, n_lots))
+    sent = np.zeros(n_lots)
+    site_recv = {s: j for j, s in enumerate(net.recv_site)}
+    for l in order:
+        i, j = int(net.lane_lot[l]), int(net.lane_recv[l])
+        room = min(net.hi[l], cap_left[i], need_left[j])
+        if room < net.lo[l] or room < 1:
+            continue
+        if net.shelf:
+            own = net.is_own[j]
+            stay = np.where(own, net.qty - sent, 0.0)
+            row = inbound[j]
+            load = np.cumsum(row + stay)
+            after = row.copy()
+            after[i] += 1
+            received_before = np.concatenate([[0.0], np.cumsum(after)[:-1]]) > 0
+            active = (after > 0) | (own & received_before)
+            tail = active.copy()
+            tail[:i] = False
+            if tail.any():
+                room = min(room, np.floor(np.min(net.limit[j][tail] - load[tail]) + EPS))
+            # positions before i stay as they are; they must already hold
+        q = int(np.floor(room + EPS))
+        if q < net.lo[l] or q < 1:
+            continue
+        x[l] = q
+        cap_left[i] -= q
+        need_left[j] -= q
+        inbound[j, i] += q
+        sent[i] += q
+        # shipping out of lot i frees room at its own site; nothing to update
+        _ = site_recv
+    return x
+
+
+def upper_bound(net: ItemNetwork) -> int:
+    """A quick bound: units limited by caps, needs and lane highs, expiring units weighted."""
+    if len(net.lo) == 0:
+        return 0
+    lots = np.unique(net.lane_lot)
+    recvs = np.unique(net.lane_recv)
+    total_cap = float(net.cap[lots].sum())
+    needs = net.need[recvs]
+    total_need = np.inf if (needs < 0).any() else float(needs.sum())
+    u = int(min(total_cap, total_need, float(net.hi.sum())))
+    heavy_lots = np.unique(net.lane_lot[net.w > 1])
+    if len(heavy_lots):
+        heavy = int(net.cap[heavy_lots].sum())
+        extra = int(net.w.max()) - 1
+        return u + extra * min(u, heavy)
+    return u
+
+
+# ---------------------------------------------------------------- simplex
+
+
+def _pivot(T, basis, r, e):
+    T[r] /= T[r, e]
+    col = T[:, e].copy()
+    col[r] = 0.0
+    T -= np.outer(col, T[r])
+    basis[r] = e
+
+
+def _run(T, basis, allowed, max_iter):
+    it = 0
+    degenerate = 0
+    while it < max_iter:
+        it += 1
+        red = T[-1, :-1]
+        cand = np.nonzero((red < -1e-9) & allowed)[0]
+        if len(cand) == 0:
+            return "optimal"
+        e = cand[0] if degenerate > 50 else cand[np.argmin(red[cand])]
+        colv = T[:-1, e]
+        pos = colv > 1e-9
+        if not pos.any():
+            return "unbounded"
+        ratios = np.full(len(colv), np.inf)
+        ratios[pos] = T[:-1, -1][pos] / colv[pos]
+        best = ratios.min()
+        ties = np.nonzero(ratios <= best + 1e-12)[0]
+        r = ties[np.argmin(basis[ties])]
+        degenerate = degenerate + 1 if best <= 1e-12 else 0
+        _pivot(T, basis, r, e)
+    return "limit"
+
+
+def lp_max(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 20000):
+    """Maximize c.y subject to A y <= b, y >= 0 with a two-phase dense simplex.
+
+    Returns (status, value, y) with status ``optimal``, ``infeasible``,
+    ``unbounded`` or ``limit``.
+    """
+    m, n = A.shape
+    if m == 0:
+        if (c > 1e-12).any():
+            return "unbounded", np.inf, None
+        return "optimal", 0.0, np.zeros(n)
+    neg = b < -1e-9
+    k = int(neg.sum())
+    T = np.zeros((m + 1, n + m + k + 1))
+    T[:m, :n] = A
+    T[:m, n:n + m] = np.eye(m)
+    T[:m, -1] = b
+    rows = np.nonzero(neg)[0]
+    T[rows, :] *= -1.0
+    basis = np.arange(n, n + m)
+    art = n + m + np.arange(k)
+    T[rows, art] = 1.0
+    basis[rows] = art
+    allowed = np.ones(n + m + k, dtype=bool)
+    if k:
+        T[-1, art] = 1.0
+        for r in rows:
+            T[-1] -= T[r]
+        status = _run(T, basis, allowed, max_iter)
+        if status == "limit":
+            return "limit", None, None
+        if T[-1, -1] < -1e-7:
+            return "infeasible", None, None
+        for r in range(m):
+            if basis[r] >= n + m:
+                nz = np.nonzero(np.abs(T[r, :n + m]) > 1e-9)[0]
+                if len(nz):
+                    _pivot(T, basis, r, nz[0])
+        allowed[n + m:] = False
+    full_c = np.zeros(n + m + k)
+    full_c[:n] = c
+    T[-1, :] = 0.0
+    T[-1, :-1] = -full_c
+    for r in range(m):
+        cb = full_c[basis[r]]
+        if cb != 0.0:
+            T[-1] += cb * T[r]
+    status = _run(T, basis, allowed, max_iter)
+    if status != "optimal":
+        return status, None, None
+    y = np.zeros(n + m + k)
+    y[basis] = T[:-1, -1]
+    return "optimal", float(T[-1, -1]), y[:n]
+
+
+# ---------------------------------------------------------------- search
+
+
+def _relaxation(net: ItemNetwork, state: np.ndarray, lb: np.ndarray, ub: np.ndarray):
+    """LP relaxation of a node. state: 0 free, 1 on, -1 off."""
+    n = len(net.lo)
+    L = np.where(state == 1, np.maximum(lb, net.lo), 0).astype(np.float64)
+    U = np.where(state == -1, 0, ub).astype(np.float64)
+    if (U < L - EPS).any():
+        return None, None
+    rows, rhs = [], []
+    # sender caps
+    for i in np.unique(net.lane_lot):
+        a = np.zeros(n)
+        a[net.lane_lot == i] = 1.0
+        rows.append(a)
+        rhs.append(net.cap[i] - a @ L)
+    for j in np.unique(net.lane_recv):
+        if net.need[j] >= 0:
+            a = np.zeros(n)
+            a[net.lane_recv == j] = 1.0
+            rows.append(a)
+            rhs.append(net.need[j] - a @ L)
+    if net.shelf:
+        on = state == 1
+        for j in range(len(net.recv_site)):
+            in_lanes = np.nonzero(net.lane_recv == j)[0]
+            if len(in_lanes) == 0:
+                continue
+            on_lots = net.lane_lot[in_lanes[on[in_lanes]]]
+            first_on = on_lots.min() if len(on_lots) else None
+            own = net.is_own[j]
+            for i in range(len(net.lot_site)):
+                active = (i in set(on_lots.tolist())) or (own[i] and first_on is not None and first_on < i)
+                if not active:
+                    continue
+                a = np.zeros(n)
+                a[in_lanes[net.lane_lot[in_lanes] <= i]] = 1.0
+                own_lots = np.nonzero(own[: i + 1])[0]
+                for k in own_lots:
+                    a[net.lane_lot == k] -= 1.0
+                stock = float(net.qty[own_lots].sum())
+                rows.append(a)
+                rhs.append(net.limit[j, i] - stock - a @ L)
+    span = U - L
+    A = np.vstack(rows + [np.eye(n)]) if rows else np.eye(n)
+    b = np.concatenate([np.asarray(rhs, dtype=np.float64), span]) if rows else span
+    status, val, y = lp_max(net.w.astype(np.float64), A, b)
+    if status != "optimal":
+        return None, None
+    return val + float(net.w @ L), L + y
+
+
+def search(net: ItemNetwork, incumbent: np.ndarray, budget: int):
+    """Branch and bound from a valid incumbent plan.
+
+    Returns (plan, proven, nodes): the best plan found, whether it is proven
+    best, and the relaxations solved.
+    """
+    n = len(net.lo)
+    best_x = incumbent.copy()
+    best = score(net, best_x)
+    if n == 0:
+        return best_x, True, 0
+    state0 = np.zeros(n, dtype=np.int8)
+    lb0 = np.zeros(n, dtype=np.int64)
+    ub0 = net.hi.astype(np.int64).copy()
+    nodes = 0
+    counter = 0
+    heap = []
+    val, x = _relaxation(net, state0, lb0, ub0)
+    nodes += 1
+    if val is None:
+        return best_x, True, nodes
+    heapq.heappush(heap, (-val, counter, state0, lb0, ub0, x))
+    while heap:
+        neg, _, state, lb, ub, x = heapq.heappop(heap)
+        if np.floor(-neg + 1e-6) <= best:
+            continue
+        if nodes >= budget:
+            return best_x, False, nodes
+        xr = np.round(x)
+        frac = np.abs(x - xr) > 1e-6
+        xi = xr.astype(np.int64)
+        cand = np.where(frac, 0, xi)
+        viol = violations(net, np.where(frac, np.floor(x), xi).astype(np.int64))
+        if not frac.any() and not viol:
+            if score(net, xi) > best:
+                best, best_x = score(net, xi), xi.copy()
+            continue
+        branch = _choose(net, state, x, frac, viol)
+        children = []
+        kind, l, v = branch
+        if kind == "activate":
+            s_off = state.copy(); s_off[l] = -1
+            s_on = state.copy(); s_on[l] = 1
+            children = [(s_on, lb, ub), (s_off, lb, ub)]
+        else:
+            ub_lo = ub.copy(); ub_lo[l] = int(np.floor(v))
+            lb_hi = lb.copy(); lb_hi[l] = int(np.ceil(v))
+            children = [(state, lb_hi, ub), (state, lb, ub_lo)]
+        for st, l2, u2 in children:
+            if nodes >= budget:
+                return best_x, False, nodes
+            val2, x2 = _relaxation(net, st, l2, u2)
+            nodes += 1
+            if val2 is None or np.floor(val2 + 1e-6) <= best:
+                continue
+            counter += 1
+            heapq.heappush(heap, (-val2, counter, st, l2, u2, x2))
+        del cand
+    return best_x, True, nodes
+
+
+def _choose(net, state, x, frac, viol):
+    """Pick a branching: a free lane to switch on or off, or a fractional value."""
+    free_pos = (state == 0) & (x > 1e-6)
+    bad_lanes = set()
+    for kind, where, _ in viol:
+        if kind == "lane":
+            bad_lanes.add(where)
+        elif kind == "shelf":
+            j, i = where
+            lanes = np.nonzero(net.lane_recv == j)[0]
+            for l in lanes:
+                if net.lane_lot[l] <= i:
+                    bad_lanes.add(int(l))
+    for l in sorted(bad_lanes, key=lambda t: -x[t]):
+        if free_pos[l]:
+            return ("activate", l, x[l])
+    cands = np.nonzero(free_pos)[0]
+    if len(cands):
+        l = cands[np.argmax(x[cands])]
+        return ("activate", int(l), x[l])
+    fr = np.nonzero(frac)[0]
+    if len(fr):
+        return ("integer", int(fr[0]), x[fr[0]])
+    # violations only among decided lanes: split the largest positive lane's range
+    pos = np.nonzero(x > 1e-6)[0]
+    l = pos[np.argmax(x[pos])]
+    return ("integer", int(l), x[l] - 0.5)
