@@ -37,7 +37,6 @@ ALIASES = {
     "min_shipment_value": ["min_transfer_value"],
     "item_id": ["inv_item_id", "sku_id"],
     "report_date": ["query_date", "month"],
-    "consume": ["item_consume", "item_consumption", "consume_rate"],
     "average_item_daily_use": [
         "average_daily_use", "avg_daily_use", "avg_day_use", "avg_day_usage", "avg_daily_usage",
         "average_daily_usage", "average_item_daily_usage", "avg_item_daily_usage", "avg_item_daily_use",

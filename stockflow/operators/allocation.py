@@ -156,19 +156,38 @@ def _fields(net: planning.ItemNetwork) -> dict:
     return {n: getattr(net, n) for n in names}
 
 
-def solve(net: Network, budgets: DataFrame | None = None) -> DataFrame:
-    """Plan every eligible item: lane rows (kind ``lane``) and one status row per item."""
+def _item_rows(net: Network) -> DataFrame:
+    """Kept lanes and network nodes of every item in one table, told apart by ``node``."""
+    lanes = net.bounds.select(
+        K.ITEM_ID, F.lit("lane").alias("node"), F.col("sender_bu").alias(K.INV_BU), K.LOT_ID, "receiver_bu",
+        F.col("lo").cast("long").alias("lo"), F.col("hi").cast("long").alias("hi"),
+        F.col("s_expiring").cast("double").alias("s_expiring"),
+    )
+    nodes = _nodes(net).select(
+        "*", F.lit(None).cast("string").alias("receiver_bu"), F.lit(None).cast("long").alias("lo"),
+        F.lit(None).cast("long").alias("hi"), F.lit(None).cast("double").alias("s_expiring"),
+    )
+    return nodes.unionByName(lanes, allowMissingColumns=True)
+
+
+def solve(net: Network) -> DataFrame:
+    """Plan every eligible item: lane rows (kind ``lane``) and one status row per item.
+
+    Spark groups each item's kept lanes and nodes into one pandas frame; the
+    item is planned in that task.  Items are independent, so tasks scale with
+    the number of items.
+    """
     settings = net.settings
     budget, max_lanes = settings.search_nodes, settings.search_max_lanes
-    lanes = net.bounds.select(K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu", "lo", "hi", "s_expiring")
 
-    def run(key, lane_pdf: pd.DataFrame, node_pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        node_pdf = pdf[pdf.node != "lane"]
         if node_pdf.empty:
             return pd.DataFrame(columns=PLAN_SCHEMA.fieldNames())
+        lane_pdf = pdf[pdf.node == "lane"].rename(columns={K.INV_BU: "sender_bu"})
         return plan_item(lane_pdf, node_pdf, budget, max_lanes)
 
-    result = lanes.groupBy(K.ITEM_ID).cogroup(_nodes(net).groupBy(K.ITEM_ID)).applyInPandas(run, PLAN_SCHEMA)
-    return result
+    return _item_rows(net).groupBy(K.ITEM_ID).applyInPandas(run, PLAN_SCHEMA)
 
 
 def plan_lanes(plans: DataFrame, proven_only: bool = True) -> DataFrame:
@@ -213,3 +232,53 @@ def status_bound(net: Network) -> DataFrame:
     )
     bound = F.when(F.col("mode") == "both", F.col("_u") + 10 * F.least(F.col("_u"), F.coalesce(F.col("heavy_cap"), F.lit(0))))
     return out.select(K.ITEM_ID, "mode", bound.otherwise(F.col("_u")).cast("long").alias("bound"))
+
+
+def _read_if_present(spark, path: str) -> DataFrame | None:
+    try:
+        stored = T.StructType(PLAN_SCHEMA.fields + [T.StructField("item_bucket", T.IntegerType())])
+        return spark.read.schema(stored).parquet(path)
+    except Exception as err:  # a folder that does not exist yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def solve_into(net: Network, path: str, buckets: int = 16) -> DataFrame:
+    """Plan every eligible item not yet planned at ``path``, append the plans, return all plans.
+
+    Each item's lanes and status row are written together in one job, so a
+    run that stops leaves every item either wholly planned or not at all; a
+    restart skips the planned items.  The search budget counts relaxations,
+    not seconds, so the plans of a rerun equal those of the first run.
+    """
+    spark = net.strategy.sparkSession
+    done = _read_if_present(spark, path)
+    todo = net
+    if done is not None:
+        planned = done.filter(F.col("kind") == "item").select(K.ITEM_ID)
+        todo = _restricted(net, planned)
+    plans = solve(todo)
+    bucket = F.pmod(F.xxhash64(F.col(K.ITEM_ID)), F.lit(buckets)).cast("int")
+    plans.withColumn("item_bucket", bucket).write.mode("append").partitionBy("item_bucket").parquet(path)
+    return spark.read.parquet(path).drop("item_bucket")
+
+
+class _Restricted(Network):
+    def __init__(self, base: Network, skip: DataFrame):
+        self.settings = base.settings
+
+        def keep(df: DataFrame) -> DataFrame:
+            return df.join(skip, K.ITEM_ID, "left_anti")
+
+        self.providers, self.receivers = base.providers, base.receivers
+        self.eligible = base.eligible
+        self.strategy = keep(base.strategy)
+        self.caps = keep(base.caps)
+        self.needs = keep(base.needs)
+        self.bounds = keep(base.bounds)
+
+
+def _restricted(net: Network, skip: DataFrame) -> Network:
+    """The same network without the items in ``skip``."""
+    return _Restricted(net, skip)

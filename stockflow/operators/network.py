@@ -193,16 +193,20 @@ def lane_terms() -> list[Column]:
     return [lo.alias("lo"), head.alias("headroom")]
 
 
-_SENDER_COLS = [
-    F.col(K.MIN_SHIPMENT).alias("s_min_shipment"), F.col("default_shipment_days").alias("s_ship_days"),
-    F.col("days_to_expire").alias("s_days"), F.col("items_to_expire").alias("s_expiring"),
-]
-_RECEIVER_COLS = [F.col(K.PRICE).alias("r_price"), F.col(K.USE).alias("r_use")]
+def _sender_cols() -> list[Column]:
+    return [
+        F.col(K.MIN_SHIPMENT).alias("s_min_shipment"), F.col("default_shipment_days").alias("s_ship_days"),
+        F.col("days_to_expire").alias("s_days"), F.col("items_to_expire").alias("s_expiring"),
+    ]
+
+
+def _receiver_cols() -> list[Column]:
+    return [F.col(K.PRICE).alias("r_price"), F.col(K.USE).alias("r_use")]
 
 
 def lanes_with_terms(prov: DataFrame, recv: DataFrame, eligible: DataFrame) -> DataFrame:
     """All lanes of eligible items with ``lo`` and ``headroom``."""
-    lanes = _pair(eligible_only(prov, eligible), eligible_only(recv, eligible), _SENDER_COLS, _RECEIVER_COLS)
+    lanes = _pair(eligible_only(prov, eligible), eligible_only(recv, eligible), _sender_cols(), _receiver_cols())
     return lanes.select("*", *lane_terms())
 
 
@@ -218,7 +222,7 @@ def lane_bounds(caps: DataFrame, needs: DataFrame) -> DataFrame:
     """
     s = caps.filter(F.col("cap") >= 1)
     r = needs.filter(F.col("need").isNull() | (F.col("need") >= 1))
-    lanes = _pair(s, r, _SENDER_COLS + [F.col("cap"), F.col("mode")], _RECEIVER_COLS + [F.col("need")])
+    lanes = _pair(s, r, _sender_cols() + [F.col("cap"), F.col("mode")], _receiver_cols() + [F.col("need")])
     lanes = lanes.select("*", *lane_terms())
     hi = F.least(F.col("cap"), F.col("need"), F.col("headroom"))
     return lanes.withColumn("hi", hi).filter((F.col("hi") >= F.col("lo")) & (F.col("hi") >= 1))

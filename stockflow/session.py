@@ -9,10 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockflow") -> SparkSession:
-    """A session with the settings the jobs expect: AQE on, UTC, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockflow",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the jobs expect: AQE on, UTC, no web UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir``, the shared folder for
+    checkpoints and written tables; on a cluster it must be a path every
+    executor reaches.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -21,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -31,12 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``.  Only when the session names none, as
     in a local test, a fresh folder is made and set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="stockflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     return path
 
