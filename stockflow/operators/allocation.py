@@ -1,7 +1,7 @@
 """Transfer allocation for the whole catalog.
 
 Spark prunes and bounds the lanes of every item with joins and aggregates
-(:mod:`stockflow.operators.network`), then one ``cogroup(...).applyInPandas``
+(:mod:`stockflow.operators.network`), then one ``groupBy(...).applyInPandas``
 hands each item's compact network - its kept lanes, its sendable lots and
 its receivers - to the planning kernel (:mod:`stockflow.operators.planning`).
 Items are independent, so the work spreads over as many tasks as there are
@@ -21,6 +21,7 @@ from stockflow.operators import planning
 from stockflow.operators.network import (
     eligible_items, item_strategy, lane_bounds, providers, receiver_capacity, receivers, sender_capacity,
 )
+from stockflow.session import cut_lineage
 from stockflow.settings import Settings
 
 # Score of one unit from a lot with expiring stock in combined mode, and of any other unit.
@@ -48,13 +49,15 @@ class Network:
 
     def __init__(self, prepared: DataFrame, settings: Settings = Settings()):
         self.settings = settings
-        self.providers = providers(prepared)
-        self.receivers = receivers(prepared)
+        # Every later table of the network reads providers and receivers
+        # several times; saving them once keeps those plans short.
+        self.providers = cut_lineage(providers(prepared))
+        self.receivers = cut_lineage(receivers(prepared))
         self.eligible = eligible_items(prepared, self.providers, self.receivers)
-        self.strategy = item_strategy(self.providers, self.receivers, self.eligible, settings.objective)
+        self.strategy = cut_lineage(item_strategy(self.providers, self.receivers, self.eligible, settings.objective))
         self.caps = sender_capacity(self.providers, self.strategy)
         self.needs = receiver_capacity(self.receivers, self.strategy)
-        self.bounds = lane_bounds(self.caps, self.needs)
+        self.bounds = cut_lineage(lane_bounds(self.caps, self.needs))
 
 
 def _nodes(net: Network) -> DataFrame:
@@ -123,6 +126,9 @@ def _fold_order(net: planning.ItemNetwork, lanes: pd.DataFrame, recv: pd.DataFra
 def plan_item(lanes: pd.DataFrame, nodes: pd.DataFrame, budget: int, max_lanes: int) -> pd.DataFrame:
     """Plan one item: fold, bound, then search when the fold is not proven best."""
     item_id = nodes.item_id.iloc[0]
+    # Rows reach the task in shuffle order; a fixed order makes the plan repeatable.
+    lanes = lanes.sort_values(["sender_bu", K.LOT_ID, "receiver_bu"], kind="mergesort").reset_index(drop=True)
+    nodes = nodes.sort_values(["node", K.INV_BU, K.LOT_ID], kind="mergesort", na_position="first").reset_index(drop=True)
     net, mode, lanes, lots, recv = _network_of(lanes, nodes)
     x = planning.fold(net, _fold_order(net, lanes, recv))
     bound = planning.upper_bound(net)
@@ -187,7 +193,21 @@ def solve(net: Network) -> DataFrame:
         lane_pdf = pdf[pdf.node == "lane"].rename(columns={K.INV_BU: "sender_bu"})
         return plan_item(lane_pdf, node_pdf, budget, max_lanes)
 
-    return _item_rows(net).groupBy(K.ITEM_ID).applyInPandas(run, PLAN_SCHEMA)
+    rows = _item_rows(net)
+    # The rows are few bytes but much work; a shuffle of a fixed number of
+    # partitions is not merged by adaptive execution, so the items stay
+    # spread over every core, and the grouping reuses this partitioning.
+    return rows.repartition(plan_partitions(rows.sparkSession, settings), K.ITEM_ID).groupBy(K.ITEM_ID).applyInPandas(
+        run, PLAN_SCHEMA
+    )
+
+
+def plan_partitions(spark, settings: Settings) -> int:
+    """Partitions of the planning step: the setting, or enough to keep every core busy."""
+    if settings.plan_partitions > 0:
+        return settings.plan_partitions
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
 def plan_lanes(plans: DataFrame, proven_only: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockflow",
@@ -41,15 +41,25 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``.  Only when the session names none, as
     in a local test, a fresh folder is made and set.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="stockflow-")
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder and read back.
+
+    Later plans start from the saved files, so they stay short and a lost
+    executor never recomputes what came before.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for the outputs of one run."""
     base = shared_dir(spark)

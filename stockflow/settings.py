@@ -23,6 +23,7 @@ class Settings:
     search_max_lanes: items with more kept lanes than this keep the folded plan.
     deciles_budget: scale the search budget of valuable items by value decile.
     output_partitions: number of hash buckets of item ids used for written tables.
+    plan_partitions: tasks of the per-item planning step; 0 picks four per core.
     """
 
     objective: str = "both"
@@ -34,6 +35,7 @@ class Settings:
     search_max_lanes: int = 160
     deciles_budget: bool = False
     output_partitions: int = 16
+    plan_partitions: int = 0
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
