@@ -82,59 +82,72 @@ def _nodes(net: Network) -> DataFrame:
     return lots.unionByName(recv).unionByName(modes)
 
 
+def _order(n: int, key) -> list[int]:
+    """Positions 0..n-1 sorted by ``key(i)``; plain Python, as items are small."""
+    return sorted(range(n), key=key)
+
+
 def _network_of(lanes: pd.DataFrame, nodes: pd.DataFrame):
-    item = nodes[nodes.node == "item"].iloc[0]
+    kind = nodes["node"].to_numpy()
+    item = nodes[kind == "item"].iloc[0]
     mode, shelf = item[K.INV_BU], item[K.LOT_ID] == "lot"
-    lots = nodes[nodes.node == "lot"].copy()
-    lots["days"] = lots["days"].fillna(0.0)
-    lots["ship_days"] = lots["ship_days"].fillna(0.0)
-    lots = lots.sort_values(["days", K.INV_BU, K.LOT_ID], kind="mergesort").reset_index(drop=True)
-    recv = nodes[nodes.node == "receiver"].sort_values(K.INV_BU, kind="mergesort").reset_index(drop=True)
-    lot_ix = {(s, l): i for i, (s, l) in enumerate(zip(lots[K.INV_BU], lots[K.LOT_ID]))}
-    recv_ix = {s: j for j, s in enumerate(recv[K.INV_BU])}
-    lanes = lanes.copy()
-    lanes["li"] = [lot_ix[(s, l)] for s, l in zip(lanes.sender_bu, lanes[K.LOT_ID])]
-    lanes["rj"] = [recv_ix[r] for r in lanes.receiver_bu]
-    heavy = lanes.s_expiring.fillna(0.0) > 0
+    lot_rows = nodes[kind == "lot"]
+    l_site = lot_rows[K.INV_BU].to_numpy()
+    l_lot = lot_rows[K.LOT_ID].to_numpy()
+    l_days = np.nan_to_num(lot_rows["days"].to_numpy(np.float64), nan=0.0)
+    l_ship = np.nan_to_num(lot_rows["ship_days"].to_numpy(np.float64), nan=0.0)
+    l_cap = np.nan_to_num(lot_rows["cap"].to_numpy(np.float64), nan=0.0)
+    l_qty = np.nan_to_num(lot_rows["qty"].to_numpy(np.float64), nan=0.0)
+    lo_ix = _order(len(l_site), lambda i: (l_days[i], l_site[i], l_lot[i]))
+    recv_rows = nodes[kind == "receiver"]
+    r_site = recv_rows[K.INV_BU].to_numpy()
+    r_need = recv_rows["need"].to_numpy(np.float64)
+    r_use = np.nan_to_num(recv_rows["use"].to_numpy(np.float64), nan=0.0)
+    r_ix = _order(len(r_site), lambda j: r_site[j])
+    lot_pos = {(l_site[i], l_lot[i]): k for k, i in enumerate(lo_ix)}
+    recv_pos = {r_site[j]: k for k, j in enumerate(r_ix)}
+    senders, lane_lots, receivers = lanes["sender_bu"].to_numpy(), lanes[K.LOT_ID].to_numpy(), lanes["receiver_bu"].to_numpy()
+    lane_lot = np.array([lot_pos[(a, b)] for a, b in zip(senders, lane_lots)], dtype=np.int64)
+    lane_recv = np.array([recv_pos[r] for r in receivers], dtype=np.int64)
+    heavy = np.nan_to_num(lanes["s_expiring"].to_numpy(np.float64), nan=0.0) > 0
     if mode == "both":
         w = np.where(heavy, EXPIRING_WEIGHT, PLAIN_WEIGHT)
     else:
-        w = np.full(len(lanes), PLAIN_WEIGHT)
-    need = recv["need"].fillna(-1).astype(np.int64).to_numpy()
+        w = np.full(len(lane_lot), PLAIN_WEIGHT)
+    need = np.nan_to_num(r_need[r_ix], nan=-1).astype(np.int64)
     net = planning.ItemNetwork(
-        lane_lot=lanes.li.to_numpy(np.int64), lane_recv=lanes.rj.to_numpy(np.int64),
-        lo=lanes.lo.to_numpy(np.int64), hi=lanes.hi.to_numpy(np.int64), w=w.astype(np.int64),
-        lot_site=list(lots[K.INV_BU]), cap=lots["cap"].fillna(0).to_numpy(np.float64),
-        qty=lots["qty"].fillna(0.0).to_numpy(np.float64), lot_days=lots["days"].to_numpy(np.float64),
-        lot_ship=lots["ship_days"].to_numpy(np.float64), recv_site=list(recv[K.INV_BU]),
-        need=need, use=recv["use"].fillna(0.0).to_numpy(np.float64), shelf=bool(shelf),
+        lane_lot=lane_lot, lane_recv=lane_recv,
+        lo=lanes["lo"].to_numpy(np.int64), hi=lanes["hi"].to_numpy(np.int64), w=w.astype(np.int64),
+        lot_site=list(l_site[lo_ix]), cap=l_cap[lo_ix], qty=l_qty[lo_ix], lot_days=l_days[lo_ix],
+        lot_ship=l_ship[lo_ix], recv_site=list(r_site[r_ix]), need=need, use=r_use[r_ix], shelf=bool(shelf),
     )
-    return net, mode, lanes, lots, recv
+    return net, mode, senders, lane_lots, receivers
 
 
-def _fold_order(net: planning.ItemNetwork, lanes: pd.DataFrame, recv: pd.DataFrame) -> np.ndarray:
+def _fold_order(net: planning.ItemNetwork, senders, lots, receivers) -> np.ndarray:
     """Heavier lanes first, then sooner expiry, sender, lot, larger need, receiver."""
-    need = recv["need"].fillna(np.iinfo(np.int64).max).to_numpy()
-    key = pd.DataFrame({
-        "w": -net.w, "d": net.lot_days[net.lane_lot], "s": lanes.sender_bu.to_numpy(),
-        "lot": lanes[K.LOT_ID].to_numpy(), "need": -need[net.lane_recv].astype(np.float64),
-        "r": lanes.receiver_bu.to_numpy(),
-    })
-    return key.sort_values(["w", "d", "s", "lot", "need", "r"], kind="mergesort").index.to_numpy()
+    big = float(np.iinfo(np.int64).max)
+    need = [big if v < 0 else float(v) for v in net.need]
+    days = net.lot_days[net.lane_lot]
+
+    def key(l):
+        return (-net.w[l], days[l], senders[l], lots[l], -need[net.lane_recv[l]], receivers[l])
+
+    return np.array(_order(len(senders), key), dtype=np.int64)
 
 
 def plan_item(lanes: pd.DataFrame, nodes: pd.DataFrame, budget: int, max_lanes: int) -> pd.DataFrame:
     """Plan one item: fold, bound, then search when the fold is not proven best."""
-    item_id = nodes.item_id.iloc[0]
-    # Rows reach the task in shuffle order; a fixed order makes the plan repeatable.
-    lanes = lanes.sort_values(["sender_bu", K.LOT_ID, "receiver_bu"], kind="mergesort").reset_index(drop=True)
-    nodes = nodes.sort_values(["node", K.INV_BU, K.LOT_ID], kind="mergesort", na_position="first").reset_index(drop=True)
-    net, mode, lanes, lots, recv = _network_of(lanes, nodes)
-    x = planning.fold(net, _fold_order(net, lanes, recv))
+    item_id = nodes["item_id"].iloc[0]
+    # Rows reach the task in shuffle order; a fixed lane order makes the plan repeatable.
+    s0, l0, r0 = lanes["sender_bu"].to_numpy(), lanes[K.LOT_ID].to_numpy(), lanes["receiver_bu"].to_numpy()
+    lanes = lanes.iloc[_order(len(s0), lambda i: (s0[i], l0[i], r0[i]))]
+    net, mode, senders, lots, receivers = _network_of(lanes, nodes)
+    x = planning.fold(net, _fold_order(net, senders, lots, receivers))
     bound = planning.upper_bound(net)
     proven = planning.score(net, x) >= bound
     nodes_used = 0
-    if not proven and len(lanes) <= max_lanes:
+    if not proven and len(senders) <= max_lanes:
         search_net = net
         if mode == "both":
             # Among plans of the best score prefer the most units: weight w*K + 1.
@@ -142,18 +155,23 @@ def plan_item(lanes: pd.DataFrame, nodes: pd.DataFrame, budget: int, max_lanes:
             search_net = planning.ItemNetwork(**{**_fields(net), "w": net.w * k + 1})
         x, proven, nodes_used = planning.search(search_net, x, budget)
     qty = x.astype(np.int64)
-    used = qty > 0
-    out = pd.DataFrame({
-        "item_id": item_id, "kind": "lane", "sender_bu": lanes.sender_bu.to_numpy()[used],
-        "lot_id": lanes[K.LOT_ID].to_numpy()[used], "receiver_bu": lanes.receiver_bu.to_numpy()[used],
-        "qty": qty[used],
+    used = np.flatnonzero(qty > 0)
+    n = len(used)
+    none = [None] * n
+    return pd.DataFrame({
+        "item_id": [item_id] * (n + 1),
+        "kind": ["lane"] * n + ["item"],
+        "sender_bu": list(senders[used]) + [None],
+        "lot_id": list(lots[used]) + [None],
+        "receiver_bu": list(receivers[used]) + [None],
+        "qty": pd.array(list(qty[used]) + [None], dtype="Int64"),
+        "mode": none + [mode],
+        "bound": pd.array(none + [int(bound)], dtype="Int64"),
+        "score": pd.array(none + [int(planning.score(net, qty))], dtype="Int64"),
+        "units_moved": pd.array(none + [int(qty.sum())], dtype="Int64"),
+        "status": none + ["optimal" if proven else "feasible"],
+        "nodes": pd.array(none + [int(nodes_used)], dtype="Int64"),
     })
-    status = pd.DataFrame([{
-        "item_id": item_id, "kind": "item", "mode": mode, "bound": int(bound),
-        "score": int(planning.score(net, qty)), "units_moved": int(qty.sum()),
-        "status": "optimal" if proven else "feasible", "nodes": int(nodes_used),
-    }])
-    return pd.concat([out, status], ignore_index=True).reindex(columns=PLAN_SCHEMA.fieldNames())
 
 
 def _fields(net: planning.ItemNetwork) -> dict:
