@@ -282,6 +282,11 @@ def _read_if_present(spark, path: str) -> DataFrame | None:
         raise
 
 
+def read_plans(spark, path: str) -> DataFrame:
+    """Plans written by :func:`solve_into`."""
+    return spark.read.parquet(path).drop("item_bucket")
+
+
 def solve_into(net: Network, path: str, buckets: int = 16) -> DataFrame:
     """Plan every eligible item not yet planned at ``path``, append the plans, return all plans.
 

@@ -16,9 +16,25 @@ from stockflow.settings import Settings
 LANE_KEYS = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
 
 
+# Networks and plan folders already built in this process, by session, folder and settings.
+_NETWORKS: dict = {}
+_PLANS: dict = {}
+
+
+def _key(spark: SparkSession, folder: str, settings: Settings):
+    return (id(spark.sparkContext), os.path.abspath(folder), settings)
+
+
 def transfer_network(spark: SparkSession, folder: str, settings: Settings = Settings()) -> allocation.Network:
-    """Providers, receivers, eligibility, modes, capacities and kept lanes of every item."""
-    return allocation.Network(prepared(spark, folder, settings), settings)
+    """Providers, receivers, eligibility, modes, capacities and kept lanes of every item.
+
+    Built once per session, folder and settings: its tables are checkpointed,
+    so later jobs of the same session read them back instead of recomputing.
+    """
+    key = _key(spark, folder, settings)
+    if key not in _NETWORKS:
+        _NETWORKS[key] = allocation.Network(prepared(spark, folder, settings), settings)
+    return _NETWORKS[key]
 
 
 def provider_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +71,7 @@ def _lanes_with_terms(net: allocation.Network) -> DataFrame:
 def lane_lot_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each lane's lot status at the sender and at the receiver."""
     pre = prepared(spark, folder)
-    net = allocation.Network(pre)
+    net = transfer_network(spark, folder)
     all_lanes = network.transfer_lanes(net.providers, net.receivers, net.eligible)
     return labels.transfer_lot_status(all_lanes, labels.lot_usage_status(pre)).select(
         *LANE_KEYS, "sender_status", "receiver_status"
@@ -65,7 +81,7 @@ def lane_lot_status(spark: SparkSession, folder: str) -> DataFrame:
 def lane_minimum_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each lane at its minimum shipment compared with the receiver's minimum-days threshold."""
     pre = prepared(spark, folder)
-    net = allocation.Network(pre)
+    net = transfer_network(spark, folder)
     stand_in = _lanes_with_terms(net).select(*LANE_KEYS, F.col("lo").alias("qty"))
     out = labels.minimum_days_check(stand_in, labels.minimum_days(pre), net.receivers)
     return out.select(*LANE_KEYS, "qty", "threshold_units", "check")
@@ -104,7 +120,7 @@ def kept_lanes(spark: SparkSession, folder: str) -> DataFrame:
 def receiver_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each receiver of an eligible item: surplus, or short with or without the minimum-days rule."""
     pre = prepared(spark, folder)
-    net = allocation.Network(pre)
+    net = transfer_network(spark, folder)
     recv = network.eligible_only(net.receivers, net.eligible)
     return labels.receiver_expiry_status(recv, labels.minimum_days(pre)).select(K.ITEM_ID, K.INV_BU, "status")
 
@@ -119,7 +135,7 @@ def lane_audit(spark: SparkSession, folder: str) -> DataFrame:
 def lane_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Reason labels of the stand-in plan that ships every kept lane's minimum."""
     pre = prepared(spark, folder)
-    net = allocation.Network(pre)
+    net = transfer_network(spark, folder)
     plan = net.bounds.select(*LANE_KEYS, F.col("lo").alias("qty"))
     out = labels.transfer_reasons(plan, net.providers, net.receivers, labels.lot_usage_status(pre), labels.minimum_days(pre))
     return out.select(*LANE_KEYS, "qty", "reason")
@@ -141,10 +157,16 @@ def nonlot_intervals(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- allocation
 
 
-def _plans(spark: SparkSession, folder: str, settings: Settings = Settings(), path: str | None = None):
+def _plans(spark: SparkSession, folder: str, settings: Settings = Settings()):
+    """The network and the plans of every eligible item, planned once per session and read back after."""
     net = transfer_network(spark, folder, settings)
-    path = path or os.path.join(run_dir(spark, "plans"), "plans")
-    return net, allocation.solve_into(net, path, settings.output_partitions)
+    key = _key(spark, folder, settings)
+    if key not in _PLANS:
+        path = os.path.join(run_dir(spark, "plans"), "plans")
+        plans = allocation.solve_into(net, path, settings.output_partitions)
+        _PLANS[key] = path
+        return net, plans
+    return net, allocation.read_plans(spark, _PLANS[key])
 
 
 def _item_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,16 +259,26 @@ def recommended_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(path, "transfer_report"))
 
 
+_RUNS: dict = {}
+
+
+def _run(spark: SparkSession, folder: str) -> "TransferRun":
+    key = _key(spark, folder, Settings())
+    if key not in _RUNS:
+        _RUNS[key] = TransferRun(spark, folder)
+    return _RUNS[key]
+
+
 def transfer_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Recommended transfers in the 35 display columns."""
-    return TransferRun(spark, folder).transfer_report()
+    return _run(spark, folder).transfer_report()
 
 
 def item_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per eligible item: balance potential, expiring value and recommended transfer value."""
-    return TransferRun(spark, folder).item_summary()
+    return _run(spark, folder).item_summary()
 
 
 def run_total_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Total value, lanes, units and items of the recommended transfers."""
-    return TransferRun(spark, folder).run_totals()
+    return _run(spark, folder).run_totals()
