@@ -24,11 +24,13 @@ def site_window():
 def fefo_window():
     """A site's rows first-expired-first-out, ties broken by lot id and quantity.
 
-    Rows alike in those three may still differ in use, price, target or report date when
-    a report repeats a lot; those columns settle the order, so results never
-    depend on how rows reach a task.
+    Rows alike in those three may still differ in use, price, target, report
+    date, supplier or region when a report repeats a lot; those columns
+    settle the order, so results never depend on how rows reach a task.
     """
-    return site_window().orderBy(K.EXPIRE_DATE, K.LOT_ID, K.LOT_QTY, K.USE, K.PRICE, K.DOI_TARGET, K.REPORT_DATE)
+    return site_window().orderBy(
+        K.EXPIRE_DATE, K.LOT_ID, K.LOT_QTY, K.USE, K.PRICE, K.DOI_TARGET, K.REPORT_DATE, "supplier_name", "bu_region"
+    )
 
 
 def running_frame():
