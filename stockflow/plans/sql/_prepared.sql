@@ -5,13 +5,15 @@ WITH stacked AS (
            '2100-01-01' AS expire_text, price, average_item_daily_use AS use_raw,
            bu_qty_on_hand AS site_raw, bu_qty_on_hand AS lot_raw, doi_target,
            can_transfer_inventory AS send_text, can_receive_inventory AS recv_text, TRUE AS flag_non_lot,
-           50.0 AS min_shipment_value, date_lot_added_to_bu_inv AS added_text, supplier_name, bu_region
+           50.0 AS min_shipment_value, date_lot_added_to_bu_inv AS added_text, supplier_name, bu_region,
+           bu_oh_days_supply, default_shipment_days, bu_item_status
     FROM nonlot_report
     UNION ALL
     SELECT business_unit, inv_item_id, lot_id, query_date, expire_date, std_price, avg_daily_use,
            bu_qty_on_hand, lot_qty_on_hand, doi_target,
            can_transfer_inventory, can_receive_inventory, FALSE,
-           min_transfer_value, date_lot_added_to_bu_inv, supplier_name, bu_region
+           min_transfer_value, date_lot_added_to_bu_inv, supplier_name, bu_region,
+           bu_oh_days_supply, default_shipment_days, bu_item_status
     FROM lot_report
 ),
 typed AS (
@@ -33,7 +35,9 @@ typed AS (
         CASE WHEN isnan(doi_target) OR isinf(doi_target) THEN NULL ELSE doi_target END AS doi_target,
         CASE WHEN send_text IN ('Yes', 'Y') THEN 1 ELSE 0 END AS can_transfer_inventory,
         CASE WHEN recv_text IN ('Yes', 'Y') THEN 1 ELSE 0 END AS can_receive_inventory,
-        flag_non_lot, supplier_name, bu_region
+        flag_non_lot, supplier_name, bu_region, bu_item_status,
+        CASE WHEN isnan(bu_oh_days_supply) OR isinf(bu_oh_days_supply) THEN NULL ELSE bu_oh_days_supply END AS bu_oh_days_supply,
+        CASE WHEN isnan(default_shipment_days) OR isinf(default_shipment_days) THEN NULL ELSE default_shipment_days END AS default_shipment_days
     FROM stacked
 ),
 dated AS (
@@ -60,7 +64,7 @@ filled AS (
            coalesce(expire_parsed, DATE '2199-12-01') AS expire_date, flag_non_lot,
            coalesce(lot_raw, 0.0) AS lot_raw, coalesce(site_raw, 0.0) AS reported_site_qty, coalesce(price, 0.0) AS price,
            coalesce(use_raw, 0.0) AS average_item_daily_use, doi_target, can_transfer_inventory, can_receive_inventory,
-           supplier_name, bu_region
+           supplier_name, bu_region, bu_item_status, bu_oh_days_supply, default_shipment_days
     FROM dated
 ),
 tradable AS (
@@ -111,6 +115,7 @@ metrics AS (
 prepared AS (
     SELECT inv_bu, item_id, lot_id, report_date, expire_date, flag_non_lot, lot_qty_on_hand, bu_qty_on_hand,
         price, average_item_daily_use, doi_target, days_to_expire, items_to_expire, bu_doi_balance,
+        bu_oh_days_supply, default_shipment_days, bu_item_status,
         CASE WHEN average_item_daily_use = 0 AND lot_qty_on_hand > 0 THEN lot_qty_on_hand ELSE share_balance END AS doi_balance
     FROM metrics
 )
