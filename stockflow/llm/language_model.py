@@ -2,8 +2,9 @@
 
 A word is spelled byte by byte. The estimates for a byte after the two, one or
 no bytes before it are mixed with weights that depend on how often the context
-occurred, and the spelling is mixed with the word's own frequency. Expectation-maximisation
-learns all weights on counts from training documents held back from the estimates.
+occurred. The spelling, the word's own frequency and an equal chance for every word of
+the vocabulary and one unknown word are mixed in turn. Expectation-maximisation learns
+all weights on counts from training documents held back from the estimates.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ END = b""
 CHUNK_BYTES = 16 << 20
 WORDS_AT_ONCE = 400_000
 ROUNDS = 25
+NEVER = -30.0
 _GAP = 0x20
 
 
@@ -61,6 +63,7 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigrams of distinct words, as spelling matters for rare ones; words only seen in held-back texts stand for new ones."""
     for batch in batches:
         words = batch.column("word").to_pylist()
         if not words:
@@ -68,7 +71,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         grams, _ = _spelled(words)
         times = [len(w) + 1 for w in words]
         distinct, at = np.unique(grams, return_inverse=True)
-        sums = [np.bincount(at, np.repeat(batch.column(k).to_numpy(), times)).astype(np.int64) for k in ("fit", "held")]
+        known = batch.column("fit").to_numpy() > 0
+        sums = [np.bincount(at, np.repeat(own, times)).astype(np.int64) for own in (known, ~known)]
         yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, sums)], ["gram", "fit", "held"])
 
 
@@ -130,24 +134,25 @@ class SpellingModel:
         return np.add.reduceat(logs.astype(np.float64), start)
 
 
-def _frequency_weight(counts: DataFrame, model, fit_tokens: int) -> float:
-    """How much a word's own frequency counts beside its spelling."""
+def _word_weights(counts: DataFrame, model, fit_tokens: int, words: int) -> np.ndarray:
+    """The shares of a word's own frequency, its spelling and an equal chance for all words and the unknown one."""
 
-    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fit, held = (batch.column(k).to_numpy().astype(float) for k in ("fit", "held"))
-            spelled = model.value.log10(batch.column("word").to_pylist())
-            level = np.round(20 * (np.log10(np.maximum(fit, 1e-9) / max(1, fit_tokens)) - spelled)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(fit > 0, level, -10_000)), pa.array(held)], ["level", "held"])
-
-    rows = counts.filter("held > 0").mapInArrow(ratios, "level bigint, held double").groupBy("level").agg(F.sum("held")).collect()
-    if not rows:
-        return 0.5
-    ratio = np.array([10 ** (r[0] / 20) if r[0] > -10_000 else 0.0 for r in rows])
-    held, weight = np.array([r[1] for r in rows]), 0.5
-    for _ in range(ROUNDS):
-        weight = float((held * weight * ratio / (weight * ratio + 1 - weight)).sum() / held.sum())
-    return min(max(weight, 1e-6), 1 - 1e-6)
+            own = batch.column("fit").to_numpy() / max(1, fit_tokens)
+            spelled = np.maximum(model.value.log10(batch.column("word").to_pylist()), NEVER)
+            columns = [np.round(20 * np.maximum(np.log10(np.maximum(own, 1e-300)), NEVER)), np.round(20 * spelled)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in columns), batch.column("held")], ["own", "spelled", "held"])
+
+    found = counts.filter("held > 0").mapInArrow(levels, "own bigint, spelled bigint, held bigint")
+    rows = np.array([tuple(r) for r in found.groupBy("own", "spelled").agg(F.sum("held")).collect()], float).reshape(-1, 3)
+    parts = np.column_stack([10 ** (rows[:, 0] / 20), 10 ** (rows[:, 1] / 20), np.full(len(rows), 1 / (words + 1))])
+    weights = np.full(3, 1 / 3)
+    for _ in range(ROUNDS if len(rows) else 0):
+        credit = weights * parts
+        sums = (credit * (rows[:, 2] / credit.sum(1))[:, None]).sum(0) + 1e-3
+        weights = sums / sums.sum()
+    return weights
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     grams = counts.mapInArrow(_count_trigrams, "gram bigint, fit bigint, held bigint").groupBy("gram")
     table = grams.agg(F.sum("fit").alias("fit"), F.sum("held").alias("held")).toArrow()
     model = spark.sparkContext.broadcast(SpellingModel(*(table.column(k).to_numpy() for k in ("gram", "fit", "held"))))
-    weight = _frequency_weight(counts, model, fit_tokens)
+    weights = _word_weights(counts, model, fit_tokens, v)
 
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // CHUNK_BYTES))
@@ -193,7 +198,8 @@ def text_scores(docs: DataFrame) -> DataFrame:
         found = [[place.setdefault(t, len(place)) for t in tokens(text.as_py())] for text in texts.column("text")]
         count = np.array([times.get(word, 0) for word in place], float)
         base = np.log10((count + 0.1) / (n + 0.1 * (v + 1)))
-        mixed = np.log10(weight * count / max(1, n) + (1 - weight) * 10 ** np.maximum(model.value.log10(list(place)), -300))
+        spelled = 10 ** np.maximum(model.value.log10(list(place)), NEVER)
+        mixed = np.log10(weights[0] * count / max(1, n) + weights[1] * spelled + weights[2] / (v + 1))
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": pa.array([part == 0 for part in texts.column("part").to_pylist()]),
