@@ -27,6 +27,8 @@ from stockflow.llm.text import mixed, shingles, word_hashes
 # Shingles below this share of the hash range are counted; the index needs a fifth of each set.
 LOW = 1 << 61
 BLOCK_ROWS = 64
+# Leaders that a set is compared with, one after the other, before its remaining pairs.
+TURNS = 3
 LIKE = "intersection * 100 >= (n_a + n_b - intersection) * 80"
 
 
@@ -101,17 +103,29 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.withColumn("intersection", both("of_a", "of_b")).drop("of_a", "of_b")
 
 
+def _grouped(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that reach over several groups, with the group ``own`` of each set and the smallest, ``main``."""
+    token = Window.partitionBy("token")
+    rows = index.join(groups, "id", "left").withColumn("own", F.coalesce("component", "id"))
+    return rows.withColumns({"main": F.min("own").over(token), "last": F.max("own").over(token)}).filter("main < last")
+
+
+def _leaders(index: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """For each set outside the main groups of its lists, the member of one that leads most of the lists."""
+    token = Window.partitionBy("token")
+    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+    head = F.min(F.struct("own", order.alias("order"), "id")).over(token)
+    led = _grouped(index, groups).withColumn("head", head).filter("own != main").groupBy("id", F.col("head.id").alias("leader"))
+    best = F.max_by("leader", F.struct("count", -F.xxhash64("leader")))
+    return led.count().groupBy("id").agg(best.alias("leader")).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+
+
 def _other_pairs(index: DataFrame, groups: DataFrame, leaders: DataFrame) -> DataFrame:
     """Pairs of sets in different groups that share an indexed token and may be similar."""
-    token = Window.partitionBy("token")
-    rows = (
-        index.join(groups, "id", "left").join(leaders, "id", "left")
-        .withColumns({"own": F.coalesce("component", "id"), "leader": F.coalesce("leader", "id"), "far": F.coalesce("far", F.lit(0.0))})
-        .withColumns({"main": F.min("own").over(token), "last": F.max("own").over(token)})
-        .filter("main < last")
-    )
+    rows = _grouped(index, groups).join(leaders, "id", "left")
+    rows = rows.withColumns({"leader": F.coalesce("leader", "id"), "far": F.coalesce("far", F.lit(0.0))})
     rows = stored(rows.select("token", "id", "n", "place", "own", "leader", "far", "main"))
-    order = token.orderBy("n", "place", "id")
+    order = Window.partitionBy("token").orderBy("n", "place", "id")
     member = F.struct("id", "n", "place", "own", "leader", "far", "main")
     blocks = (
         rows.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_ROWS)).groupBy("token", "block")
@@ -145,21 +159,24 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     ids = stored(ids)
     index = stored(_index(_shared_tokens(sets), ids))
 
-    token = Window.partitionBy("token")
-    led = index.select("id", F.min("id").over(token).alias("leader"), F.max("id").over(token).alias("last"))
-    leaders = stored(led.filter("leader < last").groupBy("id").agg(F.min("leader").alias("leader")))
-    wanted = sized(leaders.select(F.col("id").alias("doc_id")).distinct())
+    shared = index.withColumn("many", F.count("*").over(Window.partitionBy("token"))).filter("many > 1")
+    wanted = sized(stored(shared.select(F.col("id").alias("doc_id")).distinct()))
     full = texts.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.arrow_udf(_token_bytes, "binary")("text").alias("grams"))
     full = stored(full.withColumn("n", (F.length("grams") / 8).cast("bigint")).dropDuplicates(["id"]))
 
-    first = stored(_compared(leaders.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")), full))
-    links = first.filter(LIKE).select("a", "b")
+    links = groups = None
+    tried = []
+    for turn in range(TURNS):
+        groups = components(links) if links else ids.select("id", F.col("id").alias("component")).limit(0)
+        tried.append(stored(_compared(_leaders(index, groups, turn), full)))
+        new = tried[-1].filter(LIKE).select("a", "b")
+        links = links.union(new) if links else new
     groups = components(links)
     distance = F.expr("1 - intersection / (n_a + n_b - intersection)")
-    second = _compared(_other_pairs(index, groups, first.select(F.col("a").alias("id"), F.col("b").alias("leader"), distance.alias("far"))), full)
-    more = stored(second.filter(LIKE).select("a", "b"))
+    known = tried[0].select(F.col("a").alias("id"), F.col("b").alias("leader"), distance.alias("far"))
+    more = stored(_compared(_other_pairs(index, groups, known), full).filter(LIKE).select("a", "b"))
     if not more.isEmpty():
-        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+        groups = components(links.union(more))
 
     of_set = ids.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
     rows = sets.select("doc_id", F.col("n").alias("n_shingles"), "key").join(of_set, "key", "left")
