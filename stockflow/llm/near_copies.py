@@ -2,9 +2,9 @@
 
 An index holds, for each rare shingle, the sets that have it early in a common
 order. Only the lists of shingles that several sets share matter. Sets that share
-lists are first compared with one leader; most near copies join its group there.
-What is known of a leader then answers for its group: pairs within a group are never
-formed, and pairs that the distances to a shared leader rule out are skipped.
+lists are first compared with one leader; most near copies join its group there, and
+pairs within a group are never formed. Sets that follow one leader in great number
+get an index of their own, which tells them apart by what they don't share.
 The remaining lists are joined in blocks sorted by size and position, whole
 blocks being skipped where no member can reach the similarity.
 
@@ -120,27 +120,45 @@ def _leaders(index: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     return led.count().groupBy("id").agg(best.alias("leader")).select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
 
-def _other_pairs(index: DataFrame, groups: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that share an indexed token and may be similar."""
-    rows = _grouped(index, groups).join(leaders, "id", "left")
-    rows = rows.withColumns({"leader": F.coalesce("leader", "id"), "far": F.coalesce("far", F.lit(0.0))})
-    rows = stored(rows.select("token", "id", "n", "place", "own", "leader", "far", "main"))
-    order = Window.partitionBy("token").orderBy("n", "place", "id")
-    member = F.struct("id", "n", "place", "own", "leader", "far", "main")
+def _crowd_index(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """Lists of all tokens for the sets that follow one leader, kept apart for each such crowd.
+
+    Near copies share almost every token, so here a token's place counts the tokens that set one
+    copy apart from the others. Two sets are alike only if few such tokens come before the first
+    common one in both, which leaves few lists of any length.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def unpacked(column: pa.Array) -> pa.Array:
+        return pa.array((np.frombuffer(grams.as_py(), np.int64) for grams in column), pa.list_(pa.int64()))
+
+    rows = sets.join(crowds, "id").select("id", "n", "crowd", F.explode(unpacked("grams")).alias("gram"))
+    token = Window.partitionBy("crowd", "gram")
+    rows = rows.withColumn("many", F.count("*").over(token))
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("many", "gram")))
+    near = rows.filter("many > 1 and (place - 1) * 4 <= n").withColumn("low", F.min("place").over(token))
+    near = near.filter("(place + low - 2) * 4 <= n")
+    return near.select(F.xxhash64("crowd", "gram").alias("token"), "id", "n", F.col("place").cast("bigint").alias("place"))
+
+
+def _other_pairs(index: DataFrame, groups: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups and crowds that share an indexed token and may be similar."""
+    rows = stored(_grouped(index, groups).join(crowds, "id", "left").select("token", "id", "n", "place", "own", "main", "crowd"))
+    order = Window.partitionBy("token", "crowd").orderBy("n", "place", "id")
+    member = F.struct("id", "n", "place", "own", "main")
     blocks = (
-        rows.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_ROWS)).groupBy("token", "block")
+        rows.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_ROWS)).groupBy("token", "crowd", "block")
         .agg(F.min("n").alias("low_n"), F.max("n").alias("high_n"), F.min("place").alias("low_place"), F.collect_list(member).alias("members"))
     )
     # A set outside the list's main group meets every block; block bounds, then its members' own, rule most out.
-    probe = rows.filter("own != main").select("token", F.struct("id", "n", "place", "own", "leader", "far").alias("x"))
-    near = "x.n * 4 <= high_n * 5 and low_n * 4 <= x.n * 5 and high_n * 5 + 9 >= x.n * 4 + low_place * 9"
+    probe = rows.filter("own != main").select("token", F.struct("id", "n", "place", "own", "crowd").alias("x"))
+    near = """(crowd is null or x.crowd is null or crowd != x.crowd) and x.n * 4 <= high_n * 5 and low_n * 4 <= x.n * 5
+        and (x.place + low_place - 2) * 9 <= x.n + high_n"""
     pairs = probe.join(blocks, "token").filter(near).select("x", F.explode("members").alias("y"))
     return pairs.filter(
-        """x.own != y.own and (y.own = y.main or x.id < y.id)
-        and x.n * 4 <= y.n * 5 and y.n * 4 <= x.n * 5
-        and 9 * (1 + least(x.n - x.place, y.n - y.place)) >= 4 * (x.n + y.n)
-        and (x.leader != y.leader or abs(x.far - y.far) <= 0.2000001)"""
-    ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+        """x.own != y.own and (y.own = y.main or x.id < y.id) and x.n * 4 <= y.n * 5 and y.n * 4 <= x.n * 5
+        and 9 * (1 + least(x.n - x.place, y.n - y.place)) >= 4 * (x.n + y.n) and (x.place + y.place - 2) * 9 <= x.n + y.n"""
+    ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -172,9 +190,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         new = tried[-1].filter(LIKE).select("a", "b")
         links = links.union(new) if links else new
     groups = components(links)
-    distance = F.expr("1 - intersection / (n_a + n_b - intersection)")
-    known = tried[0].select(F.col("a").alias("id"), F.col("b").alias("leader"), distance.alias("far"))
-    more = stored(_compared(_other_pairs(index, groups, known), full).filter(LIKE).select("a", "b"))
+    led = tried[0].select(F.col("a").alias("id"), F.col("b").alias("crowd"))
+    crowded = led.groupBy("crowd").count().filter(f"count > {BLOCK_ROWS}").select("crowd")
+    crowds = stored(led.join(crowded, "crowd"))
+    nobody = crowds.limit(0)
+    pairs = _other_pairs(index, groups, crowds).union(_other_pairs(_crowd_index(crowds, full), groups, nobody)).distinct()
+    more = stored(_compared(pairs, full).filter(LIKE).select("a", "b"))
     if not more.isEmpty():
         groups = components(links.union(more))
 
