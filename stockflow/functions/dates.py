@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # The date part, then optionally a blank and a time of day that is ignored.
 _WITH_TIME = r"^(\S+)(\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(\s*[AaPp][Mm])?)?$"
 # M/D/YYYY, MM/DD/YYYY and MM/DD/YY.
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+_US = r"^(?=[0-9/]*[0-9]{4}$|[0-9]{2}/[0-9]{2}/)([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
 # YYYY-MM-DD.
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
 
 def parse_month_first(col: Column | str) -> Column:

@@ -122,7 +122,7 @@ def inventory_balance(df: DataFrame) -> DataFrame:
     """
     q_site = F.col(K.SITE_QTY)
     bal = q_site - F.col(K.DOI_TARGET) * F.col(K.USE)
-    share = F.when(q_site == 0, F.lit(0.0)).otherwise(F.try_divide(bal * F.col(K.LOT_QTY), q_site))
+    share = F.when(bal.isNull(), F.lit(None)).when(q_site == 0, F.lit(0.0)).otherwise(F.try_divide(bal * F.col(K.LOT_QTY), q_site))
     return df.withColumn("bu_doi_balance", bal).withColumn("doi_balance", share)
 
 
@@ -146,8 +146,11 @@ def round_measures(df: DataFrame) -> DataFrame:
 
 def inventory_metrics(df: DataFrame, running_max: bool = False) -> DataFrame:
     """Every metric in order: days to expiry, expiring units, site quantity,
-    days of cover, running cover, running stock, balances and idle stock."""
-    out = days_to_expiry(df)
+    days of cover, running cover, running stock, balances and idle stock.
+
+    The rows are dealt out by item and site first: the steps before partition by item
+    alone, which would leave all sites of a popular item in one task."""
+    out = days_to_expiry(df.repartition(K.ITEM_ID, K.INV_BU))
     out = expiring_units(out, running_max)
     out = site_on_hand(out)
     out = days_of_cover(out)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow import columns as K
+from stockflow.functions.dates import parse_month_first
 from stockflow.operators import aggregates, labels, metrics, network, ranking, reports
 from stockflow.plans.prepare import PREPARED_COLUMNS, prepare_inventory, write_by_item
 from stockflow.session import run_dir
 from stockflow.settings import Settings
-from stockflow.sources.tables import read_lot_report, read_nonlot_report
+from stockflow.sources.tables import folder_state, read_lot_report, read_nonlot_report, read_table
 
 ROW_KEYS = [K.INV_BU, K.ITEM_ID, K.LOT_ID]
 
@@ -41,7 +42,7 @@ def prepared_table(spark: SparkSession, folder: str, out: str | None = None, set
 
 def prepared(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The prepared inventory of ``folder``, written once per session and read back on every call."""
-    key = (id(spark.sparkContext), os.path.abspath(folder), settings)
+    key = (id(spark.sparkContext), folder_state(spark, folder), settings)
     if key not in _WRITTEN:
         path = os.path.join(run_dir(spark, "prepared"), "inventory")
         prepared_table(spark, folder, path, settings)
@@ -136,3 +137,26 @@ def expiry_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lots(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct lots and sites per item, with exact row counts."""
     return aggregates.approx_distinct_lots(prepared(spark, folder))
+
+
+def expiring_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and value that expire unused, per report date and item, next to the item's value at the date before.
+
+    Earlier exports are stacked with the current reports, and the rows of each report date
+    are prepared on their own. The dates are few: one for each export.
+    """
+    lots = read_lot_report(spark, folder).unionByName(read_table(spark, folder, "lot_history"), allowMissingColumns=True)
+    others = read_nonlot_report(spark, folder).unionByName(read_table(spark, folder, "nonlot_history"), allowMissingColumns=True)
+    lots = lots.withColumn("_on", parse_month_first("query_date"))
+    others = others.withColumn("_on", parse_month_first(K.REPORT_DATE))
+    dates = lots.select("_on").union(others.select("_on")).filter("_on is not null").distinct().orderBy("_on").collect()
+    trend = None
+    for (on,) in dates:
+        own = [rows.filter(F.col("_on") == F.lit(on)).drop("_on") for rows in (lots, others)]
+        rows = aggregates.expiring_by_item(prepare_inventory(*own)).select(F.lit(on).alias("report_date"), "*")
+        trend = trend.union(rows) if trend else rows
+    if trend is None:
+        trend = aggregates.expiring_by_item(prepare_inventory(lots.drop("_on"), others.drop("_on"))).limit(0)
+        trend = trend.select(F.lit(None).cast("date").alias("report_date"), "*")
+    before = Window.partitionBy(K.ITEM_ID).orderBy("report_date")
+    return trend.withColumn("previous_value", F.lag("value_to_expire").over(before))

@@ -105,7 +105,8 @@ metrics AS (
              ELSE greatest(unused - coalesce(lag(unused) OVER (PARTITION BY item_id, inv_bu ORDER BY fefo_pos), 0.0), 0.0)
         END AS items_to_expire,
         bu_qty_on_hand - doi_target * average_item_daily_use AS bu_doi_balance,
-        CASE WHEN bu_qty_on_hand = 0 THEN 0.0
+        CASE WHEN doi_target * average_item_daily_use IS NULL THEN NULL
+             WHEN bu_qty_on_hand = 0 THEN 0.0
              ELSE (bu_qty_on_hand - doi_target * average_item_daily_use) * lot_qty_on_hand / bu_qty_on_hand
         END AS share_balance,
         report_date IS NOT NULL AND expire_date < report_date AS expired,

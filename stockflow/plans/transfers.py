@@ -12,6 +12,7 @@ from stockflow.operators import allocation, audit, intervals, labels, network, r
 from stockflow.plans.inventory import prepared, prepared_table
 from stockflow.session import run_dir
 from stockflow.settings import Settings
+from stockflow.sources.tables import folder_state
 
 LANE_KEYS = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
 
@@ -22,7 +23,7 @@ _PLANS: dict = {}
 
 
 def _key(spark: SparkSession, folder: str, settings: Settings):
-    return (id(spark.sparkContext), os.path.abspath(folder), settings)
+    return (id(spark.sparkContext), folder_state(spark, folder), settings)
 
 
 def transfer_network(spark: SparkSession, folder: str, settings: Settings = Settings()) -> allocation.Network:
@@ -282,3 +283,16 @@ def item_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
 def run_total_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Total value, lanes, units and items of the recommended transfers."""
     return _run(spark, folder).run_totals()
+
+
+def value_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Value, units and lanes of recommended transfers between each pair of regions."""
+    details = _run(spark, folder).details
+    regions = [F.trim(F.lower(F.col(f"{end}_bu_region"))).alias(f"{name}_region") for end, name in (("s", "sender"), ("r", "receiver"))]
+    return details.groupBy(*regions).agg(F.sum("value").alias("value"), F.sum("qty").alias("units"), F.count("*").alias("lanes"))
+
+
+def plan_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item whose plan is not proven best, how far its score may lie below the best."""
+    open_ = plan_status(spark, folder).filter("bound > score and status != 'optimal'")
+    return open_.select(K.ITEM_ID, "mode", "bound", "score", (F.col("bound") - F.col("score")).alias("gap"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +37,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none, as
-    in a local test, a fresh folder is made and set.
+    Read from ``spark.checkpoint.dir``.  Only when the session names none, a
+    folder in the warehouse is set, which the executors share too.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="stockflow-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/_steps"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOT_REPORT = "lot_report"
 NONLOT_REPORT = "nonlot_report"
@@ -33,3 +34,11 @@ def read_nonlot_report(spark: SparkSession, folder: str) -> DataFrame:
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw CSV report files, one row per file with its whole text."""
     return read_table(spark, folder, REPORT_FILES)
+
+
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """What tells one state of a folder's reports from the next: their files' number, size and last change."""
+    files = read_lot_report(spark, folder).select("_metadata").union(read_nonlot_report(spark, folder).select("_metadata"))
+    of_file = files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    last = F.max("file_modification_time").cast("string")
+    return (folder, *of_file.agg(F.count("*"), F.sum("file_size"), last).first())

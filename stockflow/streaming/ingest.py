@@ -24,7 +24,7 @@ def ingest_batch(files: DataFrame, batch_id: int, table: str, rejected: str) ->
     """Read one micro-batch of files and write its rows and its rejected files."""
     rows, checks = read_reports(files)
     rows.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-    bad = checks.filter(~F.col("ok")).select("file_name", "report_kind", "missing", "clashes")
+    bad = checks.filter("not ok or size(clashes) > 0").select("file_name", "report_kind", "missing", "clashes")
     bad.write.mode("overwrite").parquet(os.path.join(rejected, f"batch_id={batch_id}"))
 
 
