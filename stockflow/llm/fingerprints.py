@@ -83,7 +83,7 @@ def with_next(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     docs = docs.select("doc_id", "text")
     ids = docs.select(F.col("doc_id").cast("double").alias("at"), "doc_id")
     inner = ids.approxQuantile("at", [k / buckets for k in range(1, buckets)], 0.2 / buckets)
-    splits = [-float("inf"), *sorted(set(inner)), float("inf")]
+    splits = [-float("inf"), *(sorted(set(inner)) or [0.0]), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="at", outputCol="range", handleInvalid="keep")
 
     def ranged(rows: DataFrame) -> DataFrame:
