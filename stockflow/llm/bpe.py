@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)
 LONG_PIECE = 256
-CACHED_PIECES = 400_000
-GROUP_PIECES = 200_000
+CACHED_PIECES = 150_000
+GROUP_PIECES = 100_000
 MATRIX_CELLS = 1 << 20
 # White space on both sides of a space, or a zero byte: such a text is split as a whole.
 JOINED = re.compile(r"\s (?:\s|\Z)|\0")
@@ -110,6 +110,10 @@ class BytePairCoder:
                 group, size = [], 0
         yield from self._encode(group)
 
+    def forget(self) -> None:
+        """Free the cache; Python workers live on between tasks."""
+        self.cache = {}
+
     def _encode(self, group: list[list[str]]) -> list[bytes]:
         units = set().union(*group)
         new = units.difference(self.cache)
@@ -220,6 +224,7 @@ def token_ids(text: Column, ranks_path: str) -> Column:
         coder = _coder(ranks_path)
         for texts in batches:
             yield pa.array(coder.encode(t.as_py() or "" for t in texts), pa.binary())
+        coder.forget()
 
     return encode(text)
 
@@ -255,5 +260,6 @@ def encoding_digest(docs: DataFrame, ranks_path: str) -> DataFrame:
                 [pa.array(n, pa.int64()), pa.array(ids_hex, pa.string()), pa.array(back_hex, pa.string())],
                 ["n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        coder.forget()
 
     return docs.select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")

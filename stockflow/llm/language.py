@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 SAMPLE_DOCS = 200
-SAMPLE_CHARS = 40_000
+SAMPLE_CHARS = 20_000
 SEGMENT = 256
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
