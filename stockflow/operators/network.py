@@ -8,7 +8,7 @@ is built where its rows already are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import columns as K
@@ -210,6 +210,23 @@ def lanes_with_terms(prov: DataFrame, recv: DataFrame, eligible: DataFrame) -> D
     return lanes.select("*", *lane_terms())
 
 
+def largest_minimum(caps: DataFrame, needs: DataFrame) -> DataFrame:
+    """Per item with one sending row a site, the largest ``lo`` of its lanes as ``max_lo``.
+
+    A lane's minimum grows with the sender's least shipment value and falls with
+    the receiver's price, so two sites at the far end of each side hold the largest;
+    two, because no site sends to itself. Items whose receivers all lack a price have no row.
+    """
+    def first_two(df: DataFrame, order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(K.ITEM_ID).orderBy(order, K.INV_BU))
+        return df.withColumn("_place", place).filter("_place <= 2")
+
+    senders = first_two(caps, F.coalesce(F.col(K.MIN_SHIPMENT), F.lit(K.DEFAULT_MIN_SHIPMENT)).desc())
+    receivers_ = first_two(needs.filter(F.col(K.PRICE) > 0), F.col(K.PRICE).asc())
+    lanes = _pair(senders, receivers_, _sender_cols(), _receiver_cols()).select(K.ITEM_ID, *lane_terms())
+    return lanes.groupBy(K.ITEM_ID).agg(F.max("lo").alias("max_lo"))
+
+
 def lane_bounds(caps: DataFrame, needs: DataFrame) -> DataFrame:
     """Lanes that can carry a legal shipment, with ``lo`` and ``hi``.
 

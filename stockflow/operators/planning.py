@@ -62,13 +62,11 @@ class ItemNetwork:
             site_lots.setdefault(s, []).append(i)
         # own[j]: lot indices held at receiver j's site
         self.own = {j: site_lots.get(s, []) for j, s in enumerate(self.recv_site)}
-        # limit[j, i] = floor(u_j * (d_i - s_i)), the shelf-life limit at position i
-        lim = np.floor(np.outer(self.use, self.lot_days - self.lot_ship) + EPS) if n_recv and n_lots else np.zeros((n_recv, n_lots))
-        self.limit = lim
+        # limit[j, i] = u_j * (d_i - s_i), the shelf-life limit at position i; stock may be fractional, so it isn't rounded
+        self.limit = np.outer(self.use, self.lot_days - self.lot_ship)
         self.is_own = np.zeros((n_recv, n_lots), dtype=bool)
         for j, lots in self.own.items():
             self.is_own[j, lots] = True
-        self.lane_of = {(int(self.lane_lot[l]), int(self.lane_recv[l])): l for l in range(len(self.lo))}
 
 
 def score(net: ItemNetwork, x: np.ndarray) -> int:
@@ -123,7 +121,6 @@ def fold(net: ItemNetwork, order: np.ndarray) -> np.ndarray:
     need_left = np.where(net.need >= 0, net.need, np.inf).astype(np.float64)
     inbound = np.zeros((n_recv, n_lots))
     sent = np.zeros(n_lots)
-    site_recv = {s: j for j, s in enumerate(net.recv_site)}
     for l in order:
         i, j = int(net.lane_lot[l]), int(net.lane_recv[l])
         room = min(net.hi[l], cap_left[i], need_left[j])
@@ -151,8 +148,6 @@ def fold(net: ItemNetwork, order: np.ndarray) -> np.ndarray:
         need_left[j] -= q
         inbound[j, i] += q
         sent[i] += q
-        # shipping out of lot i frees room at its own site; nothing to update
-        _ = site_recv
     return x
 
 
@@ -268,7 +263,11 @@ def lp_max(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 20000):
 
 
 def _relaxation(net: ItemNetwork, state: np.ndarray, lb: np.ndarray, ub: np.ndarray):
-    """LP relaxation of a node. state: 0 free, 1 on, -1 off."""
+    """LP relaxation of a node: (value, lanes). state: 0 free, 1 on, -1 off.
+
+    An infeasible node has no value; one that is not solved within the
+    iteration limit may hold anything and has an infinite one.
+    """
     n = len(net.lo)
     L = np.where(state == 1, np.maximum(lb, net.lo), 0).astype(np.float64)
     U = np.where(state == -1, 0, ub).astype(np.float64)
@@ -313,7 +312,7 @@ def _relaxation(net: ItemNetwork, state: np.ndarray, lb: np.ndarray, ub: np.ndar
     b = np.concatenate([np.asarray(rhs, dtype=np.float64), span]) if rows else span
     status, val, y = lp_max(net.w.astype(np.float64), A, b)
     if status != "optimal":
-        return None, None
+        return (None if status == "infeasible" else np.inf), None
     return val + float(net.w @ L), L + y
 
 
@@ -336,8 +335,9 @@ def search(net: ItemNetwork, incumbent: np.ndarray, budget: int):
     heap = []
     val, x = _relaxation(net, state0, lb0, ub0)
     nodes += 1
-    if val is None:
-        return best_x, True, nodes
+    if x is None:
+        return best_x, val is None, nodes
+    complete = True
     heapq.heappush(heap, (-val, counter, state0, lb0, ub0, x))
     while heap:
         neg, _, state, lb, ub, x = heapq.heappop(heap)
@@ -348,7 +348,6 @@ def search(net: ItemNetwork, incumbent: np.ndarray, budget: int):
         xr = np.round(x)
         frac = np.abs(x - xr) > 1e-6
         xi = xr.astype(np.int64)
-        cand = np.where(frac, 0, xi)
         viol = violations(net, np.where(frac, np.floor(x), xi).astype(np.int64))
         if not frac.any() and not viol:
             if score(net, xi) > best:
@@ -372,10 +371,12 @@ def search(net: ItemNetwork, incumbent: np.ndarray, budget: int):
             nodes += 1
             if val2 is None or np.floor(val2 + 1e-6) <= best:
                 continue
+            if x2 is None:
+                complete = False
+                continue
             counter += 1
             heapq.heappush(heap, (-val2, counter, st, l2, u2, x2))
-        del cand
-    return best_x, True, nodes
+    return best_x, complete, nodes
 
 
 def _choose(net, state, x, frac, viol):

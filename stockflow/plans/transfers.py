@@ -145,14 +145,11 @@ def lane_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def nonlot_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Exact transfers of non-lot items whose lanes all have a one-unit minimum."""
     net = transfer_network(spark, folder)
-    lane_lo = _lanes_with_terms(net).groupBy(K.ITEM_ID).agg(F.max("lo").alias("_max_lo"))
-    items = (
-        net.strategy.filter(F.col("non_lot_item")).select(K.ITEM_ID)
-        .join(lane_lo, K.ITEM_ID, "left").filter(F.coalesce(F.col("_max_lo") <= 1, F.lit(True))).select(K.ITEM_ID)
-    )
-    caps = net.caps.join(items, K.ITEM_ID, "left_semi").select(K.ITEM_ID, K.INV_BU, "cap")
-    needs = net.needs.join(items, K.ITEM_ID, "left_semi").select(K.ITEM_ID, K.INV_BU, "need")
-    return intervals.interval_transfers(caps, needs)
+    nonlot = net.strategy.filter("non_lot_item").select(K.ITEM_ID)
+    caps, needs = (side.join(nonlot, K.ITEM_ID, "left_semi") for side in (net.caps, net.needs))
+    larger = network.largest_minimum(caps, needs).filter("max_lo > 1")
+    caps, needs = (side.join(larger, K.ITEM_ID, "left_anti") for side in (caps, needs))
+    return intervals.interval_transfers(caps.select(K.ITEM_ID, K.INV_BU, "cap"), needs.select(K.ITEM_ID, K.INV_BU, "need"))
 
 
 # ---------------------------------------------------------------- allocation

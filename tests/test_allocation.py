@@ -7,8 +7,9 @@ import itertools
 import numpy as np
 import pytest
 from hypothesis import given, settings as hsettings, strategies as st
+from pyspark.sql import functions as F
 
-from stockflow.operators import allocation, planning
+from stockflow.operators import allocation, network, planning
 from stockflow.plans.prepare import prepare_inventory
 from stockflow.settings import Settings
 
@@ -67,6 +68,38 @@ def test_plan_repeats_with_other_partitioning(spark):
     assert first == second
 
 
+def _shelf_network(**over):
+    """One lot of 20 units for a site that holds 4.5 units of its own and can use 11.5 in time."""
+    fields = dict(
+        lane_lot=np.array([1]), lane_recv=np.array([0]), lo=np.array([1]), hi=np.array([11]), w=np.array([1]),
+        lot_site=["b", "a"], cap=np.array([0.0, 20.0]), qty=np.array([4.5, 20.0]), lot_days=np.array([23.0, 23.0]),
+        lot_ship=np.zeros(2), recv_site=["b"], need=np.array([-1]), use=np.array([0.5]), shelf=True,
+    )
+    return planning.ItemNetwork(**(fields | over))
+
+
+def test_fractional_stock_leaves_whole_units_of_room():
+    net = _shelf_network()
+    assert planning.fold(net, np.array([0])).tolist() == [7]
+
+
+def test_unsolved_relaxation_proves_nothing(monkeypatch):
+    net = _shelf_network(shelf=False)
+    monkeypatch.setattr(planning, "lp_max", lambda *_: ("limit", None, None))
+    plan, proven, _ = planning.search(net, np.array([0]), 10)
+    assert plan.tolist() == [0] and not proven
+
+
+def test_largest_minimum_equals_that_of_all_lanes(spark):
+    nonlot = nonlot_report(spark, [("1", 40, 1), ("2", 23, 1), ("3", 25, 1), ("4", 90, 1)])
+    net = allocation.Network(prepare_inventory(empty_lot(spark), nonlot), Settings())
+    values = F.col("inv_bu").cast("double")
+    caps, needs = net.caps.withColumn("min_shipment_value", values * 10), net.needs.withColumn("price", 9 - values * 2)
+    every = network.lanes_with_terms(caps, needs, net.eligible).agg(F.max("lo")).first()[0]
+    found = network.largest_minimum(caps, needs).collect()
+    assert [row.max_lo for row in found] == [every]
+
+
 def _independent_ok(net, x) -> bool:
     """Caps, needs and lane bounds, checked without the kernel's code."""
     for l, v in enumerate(x):
