@@ -1,47 +1,40 @@
-"""Transfer allocation for the whole catalog.
-
-Spark prunes and bounds the lanes of every item with joins and aggregates
-(:mod:`stockflow.operators.network`), then one ``groupBy(...).applyInPandas``
-hands each item's compact network - its kept lanes, its sendable lots and
-its receivers - to the planning kernel (:mod:`stockflow.operators.planning`).
-Items are independent, so the work spreads over as many tasks as there are
-items; the kernel sees only pruned lanes, never report rows.
+"""Transfer plans for the whole catalog, made by all sending lots and receiving sites in rounds.
+
+In each round every lot with units left asks sites for room, and every site grants what
+its need and the shelf life of its stock allow. Rounds go on until no lane can carry a
+legal shipment any more. All steps are windows over one lot or one site, so an item with
+very many lots or sites spreads over many tasks.
+
+Several orders of asking are followed at once and each item keeps the best plan. A plan
+counts as best only when its score reaches a bound that no plan can pass.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import copy
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockflow import columns as K
-from stockflow.operators import planning
+from stockflow.operators.aggregates import limit_items, restrict_items
 from stockflow.operators.network import (
     eligible_items, item_strategy, lane_bounds, providers, receiver_capacity, receivers, sender_capacity,
 )
 from stockflow.session import cut_lineage
+from stockflow.sources.tables import item_bucket
 from stockflow.settings import Settings
 
 # Score of one unit from a lot with expiring stock in combined mode, and of any other unit.
 EXPIRING_WEIGHT = 11
 PLAIN_WEIGHT = 1
 
-PLAN_SCHEMA = T.StructType([
-    T.StructField("item_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("sender_bu", T.StringType()),
-    T.StructField("lot_id", T.StringType()),
-    T.StructField("receiver_bu", T.StringType()),
-    T.StructField("qty", T.LongType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("bound", T.LongType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("units_moved", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("nodes", T.LongType()),
-])
+LANE = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
+LOT = [K.ITEM_ID, "way", "sender_bu", K.LOT_ID]
+SITE = [K.ITEM_ID, "way", "receiver_bu"]
+UNLIMITED = 1 << 60
 
 
 class Network:
@@ -54,274 +47,214 @@ class Network:
         self.providers = cut_lineage(providers(prepared))
         self.receivers = cut_lineage(receivers(prepared))
         self.eligible = eligible_items(prepared, self.providers, self.receivers)
+        if settings.max_items:
+            self.eligible = restrict_items(self.eligible, limit_items(self.eligible.filter("eligible"), settings.max_items))
         self.strategy = cut_lineage(item_strategy(self.providers, self.receivers, self.eligible, settings.objective))
         self.caps = sender_capacity(self.providers, self.strategy)
         self.needs = receiver_capacity(self.receivers, self.strategy)
         self.bounds = cut_lineage(lane_bounds(self.caps, self.needs))
 
+    def of_batch(self, number: int, batches: int) -> Network:
+        """The planning inputs of one of ``batches`` parts of the items."""
+        part = copy.copy(self)
+        for name in ("strategy", "caps", "needs", "bounds"):
+            setattr(part, name, getattr(self, name).filter(item_bucket(batches) == number))
+        return part
 
-def _nodes(net: Network) -> DataFrame:
-    lots = net.caps.select(
-        K.ITEM_ID, F.lit("lot").alias("node"), K.INV_BU, K.LOT_ID, "cap", F.col(K.LOT_QTY).alias("qty"),
-        F.col("days_to_expire").alias("days"), F.col("default_shipment_days").alias("ship_days"),
-        F.lit(None).cast("long").alias("need"), F.lit(None).cast("double").alias("use"),
-    )
-    recv = net.needs.select(
-        K.ITEM_ID, F.lit("receiver").alias("node"), K.INV_BU, F.lit(None).cast("string").alias(K.LOT_ID),
-        F.lit(None).cast("long").alias("cap"), F.lit(None).cast("double").alias("qty"),
-        F.lit(None).cast("double").alias("days"), F.lit(None).cast("double").alias("ship_days"),
-        "need", F.col(K.USE).alias("use"),
+
+def _weight() -> Column:
+    return F.when((F.col("mode") == "both") & (F.col("s_expiring") > 0), EXPIRING_WEIGHT).otherwise(PLAIN_WEIGHT)
+
+
+def _shelf_limit(use: str, days: str, ship_days: str) -> Column:
+    """Units a site can use before a lot expires, not rounded, as stock may be fractional; null without lots."""
+    limit = F.col(use) * (F.col(days) - F.coalesce(F.col(ship_days), F.lit(0.0)))
+    return F.when(F.col(K.LOT_ID) != K.NONLOT, F.coalesce(limit, F.lit(0.0)))
+
+
+def _lanes_and_own_lots(bounds: DataFrame, caps: DataFrame) -> DataFrame:
+    """Kept lanes without units, and the lots that receiving sites hold themselves (``own``)."""
+    lanes = bounds.select(
+        *LANE, F.lit(False).alias("own"), F.greatest("lo", F.lit(1)).alias("lo"), "hi", "cap", "need",
+        ((F.col("mode") == "both") & (_weight() == PLAIN_WEIGHT)).alias("late"), _weight().alias("weight"),
+        F.col("s_days").alias("days"), _shelf_limit("r_use", "s_days", "s_ship_days").alias("limit"), F.lit(0.0).alias("stock"),
     )
-    modes = net.strategy.select(
-        K.ITEM_ID, F.lit("item").alias("node"), F.col("mode").alias(K.INV_BU),
-        F.when(F.col("non_lot_item"), F.lit("nonlot")).otherwise(F.lit("lot")).alias(K.LOT_ID),
-        F.lit(None).cast("long").alias("cap"), F.lit(None).cast("double").alias("qty"),
-        F.lit(None).cast("double").alias("days"), F.lit(None).cast("double").alias("ship_days"),
-        F.lit(None).cast("long").alias("need"), F.lit(None).cast("double").alias("use"),
+    sites = bounds.filter(F.col(K.LOT_ID) != K.NONLOT).select(K.ITEM_ID, "receiver_bu", "r_use").distinct()
+    held = caps.withColumn("receiver_bu", F.col(K.INV_BU)).join(sites, [K.ITEM_ID, "receiver_bu"])
+    own = held.select(
+        K.ITEM_ID, F.col(K.INV_BU).alias("sender_bu"), K.LOT_ID, "receiver_bu", F.lit(True).alias("own"),
+        F.lit(1).alias("lo"), F.lit(0).alias("hi"), "cap", F.lit(None).cast("bigint").alias("need"), F.lit(False).alias("late"),
+        F.lit(0).alias("weight"), F.col("days_to_expire").alias("days"),
+        _shelf_limit("r_use", "days_to_expire", "default_shipment_days").alias("limit"), F.col(K.LOT_QTY).alias("stock"),
     )
-    return lots.unionByName(recv).unionByName(modes)
-
-
-def _order(n: int, key) -> list[int]:
-    """Positions 0..n-1 sorted by ``key(i)``; plain Python, as items are small."""
-    return sorted(range(n), key=key)
-
-
-def _network_of(lanes: pd.DataFrame, nodes: pd.DataFrame):
-    kind = nodes["node"].to_numpy()
-    item = nodes[kind == "item"].iloc[0]
-    mode, shelf = item[K.INV_BU], item[K.LOT_ID] == "lot"
-    lot_rows = nodes[kind == "lot"]
-    l_site = lot_rows[K.INV_BU].to_numpy()
-    l_lot = lot_rows[K.LOT_ID].to_numpy()
-    l_days = np.nan_to_num(lot_rows["days"].to_numpy(np.float64), nan=0.0)
-    l_ship = np.nan_to_num(lot_rows["ship_days"].to_numpy(np.float64), nan=0.0)
-    l_cap = np.nan_to_num(lot_rows["cap"].to_numpy(np.float64), nan=0.0)
-    l_qty = np.nan_to_num(lot_rows["qty"].to_numpy(np.float64), nan=0.0)
-    lo_ix = _order(len(l_site), lambda i: (l_days[i], l_site[i], l_lot[i]))
-    recv_rows = nodes[kind == "receiver"]
-    r_site = recv_rows[K.INV_BU].to_numpy()
-    r_need = recv_rows["need"].to_numpy(np.float64)
-    r_use = np.nan_to_num(recv_rows["use"].to_numpy(np.float64), nan=0.0)
-    r_ix = _order(len(r_site), lambda j: r_site[j])
-    lot_pos = {(l_site[i], l_lot[i]): k for k, i in enumerate(lo_ix)}
-    recv_pos = {r_site[j]: k for k, j in enumerate(r_ix)}
-    senders, lane_lots, receivers = lanes["sender_bu"].to_numpy(), lanes[K.LOT_ID].to_numpy(), lanes["receiver_bu"].to_numpy()
-    lane_lot = np.array([lot_pos[(a, b)] for a, b in zip(senders, lane_lots)], dtype=np.int64)
-    lane_recv = np.array([recv_pos[r] for r in receivers], dtype=np.int64)
-    heavy = np.nan_to_num(lanes["s_expiring"].to_numpy(np.float64), nan=0.0) > 0
-    if mode == "both":
-        w = np.where(heavy, EXPIRING_WEIGHT, PLAIN_WEIGHT)
-    else:
-        w = np.full(len(lane_lot), PLAIN_WEIGHT)
-    need = np.nan_to_num(r_need[r_ix], nan=-1).astype(np.int64)
-    net = planning.ItemNetwork(
-        lane_lot=lane_lot, lane_recv=lane_recv,
-        lo=lanes["lo"].to_numpy(np.int64), hi=lanes["hi"].to_numpy(np.int64), w=w.astype(np.int64),
-        lot_site=list(l_site[lo_ix]), cap=l_cap[lo_ix], qty=l_qty[lo_ix], lot_days=l_days[lo_ix],
-        lot_ship=l_ship[lo_ix], recv_site=list(r_site[r_ix]), need=need, use=r_use[r_ix], shelf=bool(shelf),
+    return lanes.unionByName(own)
+
+
+def _site_orders():
+    """Running windows over a site's lots, soonest expiry first and last."""
+    keys = ["days", "sender_bu", K.LOT_ID]
+    site = Window.partitionBy(SITE)
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    return site.orderBy(*keys).rowsBetween(*frame), site.orderBy(*(F.col(key).desc() for key in keys)).rowsBetween(*frame)
+
+
+def _with_room(rows: DataFrame, late: bool) -> DataFrame:
+    """Add ``site_room``, what the receiving site can still take, and ``room``, what the lane can; 0 if below its minimum.
+
+    At each lot it receives, and at each own lot after one, a site's stock up to that
+    lot must be used before the lot expires.
+    """
+    upto, onward = _site_orders()
+    rows = rows.withColumn("cap_left", F.col("cap") - F.sum("qty").over(Window.partitionBy(LOT)))
+    rows = rows.withColumn("slack", F.col("limit") - F.sum(F.expr("qty + if(own, stock - cap + cap_left, 0)")).over(upto))
+    rows = rows.withColumn("slack", F.least("slack", F.min(F.expr("if(own or qty > 0, slack, null)")).over(onward)))
+    need_left = F.col("need") - F.sum("qty").over(Window.partitionBy(SITE))
+    site_room = F.least(need_left, F.floor(F.col("slack") + 1e-9), F.lit(UNLIMITED))
+    rows = rows.withColumns({"site_room": site_room, "least_units": F.expr("if(qty > 0, 1, lo)")})
+    room = F.least("site_room", "cap_left", F.col("hi") - F.col("qty"))
+    return rows.withColumn("room", F.when((room >= F.col("least_units")) & (F.lit(late) | ~F.col("late")), room).otherwise(0))
+
+
+def _asked(rows: DataFrame, turn: int, alone: bool) -> DataFrame:
+    """Add ``ask``: each lot's units laid out over its open lanes; of those, each site hears one if ``alone``.
+
+    The first way asks the sites with most room first, the second those with least, the others in mixed order.
+    """
+    # Sites of about the same room come in mixed order, so that lots don't all ask the same one.
+    size = F.floor(4 * F.log2(F.greatest("room", F.lit(1))))
+    taste = F.when(F.col("way") == 0, -size).when(F.col("way") == 1, size).otherwise(0)
+    mixed = F.xxhash64(F.lit(turn), "way", "sender_bu", K.LOT_ID, "receiver_bu")
+    before = Window.partitionBy(LOT).orderBy(taste, mixed, "receiver_bu").rowsBetween(Window.unboundedPreceding, -1)
+    ask = F.least("room", F.col("cap_left") - F.coalesce(F.sum("room").over(before), F.lit(0)))
+    rows = rows.withColumn("ask", F.when((F.col("room") > 0) & (ask >= F.col("least_units")), ask).otherwise(0))
+    if alone:
+        place = F.row_number().over(Window.partitionBy(SITE).orderBy((F.col("ask") > 0).desc(), "days", "sender_bu", K.LOT_ID))
+        rows = rows.withColumn("ask", F.when(place == 1, F.col("ask")).otherwise(0))
+    return rows
+
+
+def _granted(rows: DataFrame) -> DataFrame:
+    """Add the units that sites grant to ``qty``, soonest expiry first; ``added`` has them alone."""
+    upto, onward = _site_orders()
+    rows = rows.withColumns({"asked": F.sum("ask").over(upto), "top": F.min(F.expr("if(ask > 0, site_room, null)")).over(onward)})
+    over = F.min(F.expr("if(ask > 0, top - asked, null)")).over(upto)
+    rows = rows.withColumn("total", F.col("asked") + F.least(over, F.lit(0)))
+    last = F.lag("total", 1, 0).over(Window.partitionBy(SITE).orderBy("days", "sender_bu", K.LOT_ID))
+    rows = rows.withColumn("added", F.col("total") - last)
+    added = F.when((F.col("ask") > 0) & (F.col("added") >= F.col("least_units")), F.col("added")).otherwise(0)
+    return rows.withColumn("added", added).withColumn("qty", F.col("qty") + F.col("added"))
+
+
+def _filled(rows: DataFrame, late: bool) -> DataFrame:
+    """Rounds of asking and granting until no lane has room; lanes marked ``late`` wait unless ``late``.
+
+    Where all that sites were asked for falls below the minimum shipments, they hear one lot at a time,
+    which always moves units. Items without room on any lane leave the rounds.
+    """
+    state, settled = rows.columns, []
+    alone, turn = False, 0
+    while True:
+        after = cut_lineage(_granted(_asked(_with_room(rows, late), turn, alone)).select(*state, "room", "added"))
+        moved, is_open = after.agg(F.max("added") > 0, F.max("room") > 0).first()
+        if not is_open or (alone and not moved):
+            return reduce(DataFrame.union, [*settled, after.select(state)])
+        busy = after.filter("room > 0").select(K.ITEM_ID, "way").distinct()
+        settled.append(after.join(busy, [K.ITEM_ID, "way"], "left_anti").select(state))
+        rows = after.join(busy, [K.ITEM_ID, "way"], "left_semi").select(state)
+        alone, turn = not moved, turn + 1
+
+
+def plan_transfers(net: Network) -> DataFrame:
+    """A legal plan of every eligible item: its lanes with units, ``score`` and ``weight``.
+
+    Each lane carries 0 or ``lo`` to ``hi`` units, no lot ships more than its cap, no site
+    takes more than its need or than it can use in time.
+    """
+    ways = F.explode(F.sequence(F.lit(0), F.lit(net.settings.plan_orders - 1))).alias("way")
+    rows = _lanes_and_own_lots(net.bounds, net.caps).select("*", ways, F.lit(0).cast("bigint").alias("qty"))
+    # Expiring stock of items in combined mode goes first.
+    lanes = _filled(_filled(cut_lineage(rows), late=False), late=True).filter("qty > 0")
+    scores = lanes.groupBy(K.ITEM_ID, "way").agg(F.sum(F.col("qty") * F.col("weight")).alias("score"), F.sum("qty").alias("units"))
+    best = scores.groupBy(K.ITEM_ID).agg(F.max_by("way", F.struct("score", "units", -F.col("way"))).alias("way"))
+    return lanes.join(best, [K.ITEM_ID, "way"]).select(*LANE, "qty", "weight")
+
+
+def score_bounds(net: Network) -> DataFrame:
+    """Per eligible item its ``bound`` and ``limit``, a closer one; no plan's score passes either.
+
+    ``bound`` takes the least of the caps of the lots with kept lanes, the needs of their
+    receivers and the lanes' highs. ``limit`` also knows that a lot ships no more than its lanes
+    carry and a site takes no more than it can use before the last lot expires.
+    In combined mode the units of expiring lots count ten times more.
+    """
+    lanes = net.bounds.withColumn("heavy", F.when(F.col("s_expiring") > 0, F.col("hi")))
+    lots = lanes.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(F.max("cap").alias("cap"), F.sum("hi").alias("hi"), F.sum("heavy").alias("heavy"))
+    lots = lots.groupBy(K.ITEM_ID).agg(
+        F.sum("cap").alias("cap"), F.sum(F.least("cap", "hi")).alias("sent"), F.sum("hi").alias("hi"),
+        F.sum(F.expr("if(heavy > 0, cap, 0)")).alias("heavy_cap"), F.sum(F.expr("if(heavy > 0, least(cap, heavy), 0)")).alias("heavy_sent"),
     )
-    return net, mode, senders, lane_lots, receivers
-
-
-def _fold_order(net: planning.ItemNetwork, senders, lots, receivers) -> np.ndarray:
-    """Heavier lanes first, then sooner expiry, sender, lot, larger need, receiver."""
-    big = float(np.iinfo(np.int64).max)
-    need = [big if v < 0 else float(v) for v in net.need]
-    days = net.lot_days[net.lane_lot]
-
-    def key(l):
-        return (-net.w[l], days[l], senders[l], lots[l], -need[net.lane_recv[l]], receivers[l])
-
-    return np.array(_order(len(senders), key), dtype=np.int64)
-
-
-def plan_item(lanes: pd.DataFrame, nodes: pd.DataFrame, budget: int, max_lanes: int) -> pd.DataFrame:
-    """Plan one item: fold, bound, then search when the fold is not proven best."""
-    item_id = nodes["item_id"].iloc[0]
-    # Rows reach the task in shuffle order; a fixed lane order makes the plan repeatable.
-    s0, l0, r0 = lanes["sender_bu"].to_numpy(), lanes[K.LOT_ID].to_numpy(), lanes["receiver_bu"].to_numpy()
-    lanes = lanes.iloc[_order(len(s0), lambda i: (s0[i], l0[i], r0[i]))]
-    net, mode, senders, lots, receivers = _network_of(lanes, nodes)
-    x = planning.fold(net, _fold_order(net, senders, lots, receivers))
-    bound = planning.upper_bound(net)
-    proven = planning.score(net, x) >= bound
-    nodes_used = 0
-    if not proven and len(senders) <= max_lanes:
-        search_net = net
-        if mode == "both":
-            # Among plans of the best score prefer the most units: weight w*K + 1.
-            k = int(net.hi.sum()) + 1
-            search_net = planning.ItemNetwork(**{**_fields(net), "w": net.w * k + 1})
-        x, proven, nodes_used = planning.search(search_net, x, budget)
-    qty = x.astype(np.int64)
-    used = np.flatnonzero(qty > 0)
-    n = len(used)
-    none = [None] * n
-    return pd.DataFrame({
-        "item_id": [item_id] * (n + 1),
-        "kind": ["lane"] * n + ["item"],
-        "sender_bu": list(senders[used]) + [None],
-        "lot_id": list(lots[used]) + [None],
-        "receiver_bu": list(receivers[used]) + [None],
-        "qty": pd.array(list(qty[used]) + [None], dtype="Int64"),
-        "mode": none + [mode],
-        "bound": pd.array(none + [int(bound)], dtype="Int64"),
-        "score": pd.array(none + [int(planning.score(net, qty))], dtype="Int64"),
-        "units_moved": pd.array(none + [int(qty.sum())], dtype="Int64"),
-        "status": none + ["optimal" if proven else "feasible"],
-        "nodes": pd.array(none + [int(nodes_used)], dtype="Int64"),
-    })
-
-
-def _fields(net: planning.ItemNetwork) -> dict:
-    names = ["lane_lot", "lane_recv", "lo", "hi", "w", "lot_site", "cap", "qty", "lot_days", "lot_ship",
-             "recv_site", "need", "use", "shelf"]
-    return {n: getattr(net, n) for n in names}
-
-
-def _item_rows(net: Network) -> DataFrame:
-    """Kept lanes and network nodes of every item in one table, told apart by ``node``."""
-    lanes = net.bounds.select(
-        K.ITEM_ID, F.lit("lane").alias("node"), F.col("sender_bu").alias(K.INV_BU), K.LOT_ID, "receiver_bu",
-        F.col("lo").cast("long").alias("lo"), F.col("hi").cast("long").alias("hi"),
-        F.col("s_expiring").cast("double").alias("s_expiring"),
+    room = F.when(F.count("headroom") == F.count("*"), F.max("headroom"))
+    sites = lanes.groupBy(K.ITEM_ID, "receiver_bu").agg(
+        F.max("need").alias("need"), F.least(F.max("need"), F.sum("hi"), room).alias("got"),
+        F.least(F.max("need"), F.coalesce(F.sum("heavy"), F.lit(0)), room).alias("heavy_got"),
     )
-    nodes = _nodes(net).select(
-        "*", F.lit(None).cast("string").alias("receiver_bu"), F.lit(None).cast("long").alias("lo"),
-        F.lit(None).cast("long").alias("hi"), F.lit(None).cast("double").alias("s_expiring"),
+    sites = sites.groupBy(K.ITEM_ID).agg(
+        F.when(F.count("need") == F.count("*"), F.sum("need")).alias("need"), F.sum("got").alias("got"),
+        F.sum("heavy_got").alias("heavy_got"),
     )
-    return nodes.unionByName(lanes, allowMissingColumns=True)
+    rows = net.strategy.select(K.ITEM_ID, "mode").join(lots, K.ITEM_ID, "left").join(sites, K.ITEM_ID, "left")
 
+    def scored(units: Column, heavy: Column) -> Column:
+        units = F.coalesce(units, F.lit(0)).cast("bigint")
+        extra = F.when(F.col("mode") == "both", F.least(units, F.coalesce(heavy, F.lit(0)))).otherwise(0)
+        return units + (EXPIRING_WEIGHT - PLAIN_WEIGHT) * extra
 
-def solve(net: Network) -> DataFrame:
-    """Plan every eligible item: lane rows (kind ``lane``) and one status row per item.
+    bound = scored(F.least("cap", "need", "hi"), F.col("heavy_cap"))
+    limit = scored(F.least("sent", "got", "need"), F.least("heavy_sent", "heavy_got"))
+    return rows.select(K.ITEM_ID, "mode", bound.cast("bigint").alias("bound"), limit.cast("bigint").alias("limit"))
 
-    Spark groups each item's kept lanes and nodes into one pandas frame; the
-    item is planned in that task.  Items are independent, so tasks scale with
-    the number of items.
-    """
-    settings = net.settings
-    budget, max_lanes = settings.search_nodes, settings.search_max_lanes
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        node_pdf = pdf[pdf.node != "lane"]
-        if node_pdf.empty:
-            return pd.DataFrame(columns=PLAN_SCHEMA.fieldNames())
-        lane_pdf = pdf[pdf.node == "lane"].rename(columns={K.INV_BU: "sender_bu"})
-        return plan_item(lane_pdf, node_pdf, budget, max_lanes)
-
-    rows = _item_rows(net)
-    # The rows are few bytes but much work; a shuffle of a fixed number of
-    # partitions is not merged by adaptive execution, so the items stay
-    # spread over every core, and the grouping reuses this partitioning.
-    return rows.repartition(plan_partitions(rows.sparkSession, settings), K.ITEM_ID).groupBy(K.ITEM_ID).applyInPandas(
-        run, PLAN_SCHEMA
-    )
 
+def planned(net: Network) -> DataFrame:
+    """Plan every eligible item: one row per lane with units, or one without a lane where nothing moves.
 
-def plan_partitions(spark, settings: Settings) -> int:
-    """Partitions of the planning step: the setting, or enough to keep every core busy."""
-    if settings.plan_partitions > 0:
-        return settings.plan_partitions
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    Each row carries its item's mode, ``bound``, the plan's ``score`` and ``units_moved``, and
+    the ``status``: ``optimal`` if no plan can score more, else ``feasible``.
+    """
+    plans = cut_lineage(plan_transfers(net))
+    done = plans.groupBy(K.ITEM_ID).agg(F.sum(F.col("qty") * F.col("weight")).alias("score"), F.sum("qty").alias("units_moved"))
+    rows = score_bounds(net).join(done, K.ITEM_ID, "left").fillna(0, ["score", "units_moved"])
+    status = F.when(F.col("score") >= F.least("bound", "limit"), "optimal").otherwise("feasible")
+    return rows.withColumn("status", status).drop("limit").join(plans.drop("weight"), K.ITEM_ID, "left")
 
 
 def plan_lanes(plans: DataFrame, proven_only: bool = True) -> DataFrame:
     """Lanes with a positive quantity, of proven-best items unless ``proven_only`` is false."""
-    lanes = plans.filter(F.col("kind") == "lane")
-    if proven_only:
-        ok = plans.filter((F.col("kind") == "item") & (F.col("status") == "optimal")).select(K.ITEM_ID)
-        lanes = lanes.join(ok, K.ITEM_ID, "left_semi")
-    return lanes.select(K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu", "qty")
+    return plans.filter(F.col("qty").isNotNull() & (F.lit(not proven_only) | (F.col("status") == "optimal"))).select(*LANE, "qty")
 
 
 def plan_status(plans: DataFrame) -> DataFrame:
     """One row per planned item: mode, bound, achieved score, units and status."""
-    return plans.filter(F.col("kind") == "item").select(
-        K.ITEM_ID, "mode", "bound", "score", "units_moved", "status", "nodes"
-    )
-
+    return plans.select(K.ITEM_ID, "mode", "bound", "score", "units_moved", "status").distinct()
 
-def status_bound(net: Network) -> DataFrame:
-    """The bound of each eligible item, from its kept lanes with Spark aggregates.
 
-    U is the least of the caps of the lots with kept lanes, the needs of
-    their receivers (no limit if one is unlimited) and the lanes' highs; in
-    combined mode the expiring lots' caps add ten times up to U.
-    """
-    b = net.bounds
-    lots = b.select(K.ITEM_ID, "sender_bu", K.LOT_ID, "cap", "s_expiring").dropDuplicates([K.ITEM_ID, "sender_bu", K.LOT_ID])
-    recv = b.select(K.ITEM_ID, "receiver_bu", "need").dropDuplicates([K.ITEM_ID, "receiver_bu"])
-    lot_sum = lots.groupBy(K.ITEM_ID).agg(
-        F.sum("cap").alias("cap_sum"),
-        F.coalesce(F.sum(F.when(F.col("s_expiring") > 0, F.col("cap"))), F.lit(0)).alias("heavy_cap"),
-    )
-    recv_sum = recv.groupBy(K.ITEM_ID).agg(
-        F.when(F.count(F.when(F.col("need").isNull(), 1)) > 0, F.lit(None)).otherwise(F.sum("need")).alias("need_sum")
-    )
-    hi_sum = b.groupBy(K.ITEM_ID).agg(F.sum("hi").alias("hi_sum"))
-    u = F.least(F.col("cap_sum"), F.col("need_sum"), F.col("hi_sum"))
-    out = (
-        net.strategy.select(K.ITEM_ID, "mode")
-        .join(lot_sum, K.ITEM_ID, "left").join(recv_sum, K.ITEM_ID, "left").join(hi_sum, K.ITEM_ID, "left")
-        .withColumn("_u", F.coalesce(u, F.lit(0)).cast("long"))
-    )
-    bound = F.when(F.col("mode") == "both", F.col("_u") + 10 * F.least(F.col("_u"), F.coalesce(F.col("heavy_cap"), F.lit(0))))
-    return out.select(K.ITEM_ID, "mode", bound.otherwise(F.col("_u")).cast("long").alias("bound"))
-
-
-def _read_if_present(spark, path: str) -> DataFrame | None:
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether a plan was written to ``path``; a run that stopped before its commit left no table there."""
     try:
-        stored = T.StructType(PLAN_SCHEMA.fields + [T.StructField("item_bucket", T.IntegerType())])
-        return spark.read.schema(stored).parquet(path)
-    except Exception as err:  # a folder that does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
         raise
 
 
-def read_plans(spark, path: str) -> DataFrame:
-    """Plans written by :func:`solve_into`."""
-    return spark.read.parquet(path).drop("item_bucket")
-
-
-def solve_into(net: Network, path: str, buckets: int = 16) -> DataFrame:
-    """Plan every eligible item not yet planned at ``path``, append the plans, return all plans.
+def plan_into(net: Network, path: str) -> DataFrame:
+    """Plan the items in batches below ``path``, each committed on its own, and return all plans.
 
-    Each item's lanes and status row are written together in one job, so a
-    run that stops leaves every item either wholly planned or not at all; a
-    restart skips the planned items.  The search budget counts relaxations,
-    not seconds, so the plans of a rerun equal those of the first run.
+    A run started again with the same ``path`` and inputs skips the batches that are there.
     """
-    spark = net.strategy.sparkSession
-    done = _read_if_present(spark, path)
-    todo = net
-    if done is not None:
-        planned = done.filter(F.col("kind") == "item").select(K.ITEM_ID)
-        todo = _restricted(net, planned)
-    plans = solve(todo)
-    bucket = F.pmod(F.xxhash64(F.col(K.ITEM_ID)), F.lit(buckets)).cast("int")
-    plans.withColumn("item_bucket", bucket).write.mode("append").partitionBy("item_bucket").parquet(path)
-    return spark.read.parquet(path).drop("item_bucket")
-
-
-class _Restricted(Network):
-    def __init__(self, base: Network, skip: DataFrame):
-        self.settings = base.settings
-
-        def keep(df: DataFrame) -> DataFrame:
-            return df.join(skip, K.ITEM_ID, "left_anti")
-
-        self.providers, self.receivers = base.providers, base.receivers
-        self.eligible = base.eligible
-        self.strategy = keep(base.strategy)
-        self.caps = keep(base.caps)
-        self.needs = keep(base.needs)
-        self.bounds = keep(base.bounds)
-
-
-def _restricted(net: Network, skip: DataFrame) -> Network:
-    """The same network without the items in ``skip``."""
-    return _Restricted(net, skip)
+    spark, batches = net.strategy.sparkSession, net.settings.plan_batches
+    paths = [f"{path}/batch-{number}-of-{batches}" for number in range(batches)]
+    for number, part in enumerate(paths):
+        if not _finished(spark, part):
+            planned(net.of_batch(number, batches)).write.mode("append").parquet(part)
+    return spark.read.parquet(*paths)

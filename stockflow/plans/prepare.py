@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockflow import columns as K
 from stockflow.operators.cleaning import clean_inventory
 from stockflow.operators.metrics import inventory_metrics
 from stockflow.operators.schema import normalize_report, union_reports
 from stockflow.settings import Settings
+from stockflow.sources.tables import item_bucket
 
 # Columns of the published prepared inventory, in order.
 PREPARED_COLUMNS = [
@@ -44,11 +44,6 @@ def prepare_inventory(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Setti
     return inventory_metrics(cleaned, settings.expiry_running_max)
 
 
-def item_bucket(buckets: int):
-    """Hash bucket of the item id, used to lay out written tables by item."""
-    return F.pmod(F.xxhash64(F.col(K.ITEM_ID)), F.lit(buckets)).cast("int")
-
-
 def write_by_item(df: DataFrame, path: str, buckets: int = 16, mode: str = "errorifexists") -> None:
     """Write a table laid out by item: one folder per hash bucket of the item id.
 

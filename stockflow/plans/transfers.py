@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stockflow import columns as K
 from stockflow.operators import allocation, audit, intervals, labels, network, reports
-from stockflow.plans.inventory import prepared, prepared_table
-from stockflow.session import run_dir
+from stockflow.plans.inventory import prepared
+from stockflow.session import cut_lineage, run_dir
 from stockflow.settings import Settings
 from stockflow.sources.tables import folder_state
 
@@ -155,112 +155,76 @@ def nonlot_intervals(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- allocation
 
 
-def _plans(spark: SparkSession, folder: str, settings: Settings = Settings()):
-    """The network and the plans of every eligible item, planned once per session and read back after."""
-    net = transfer_network(spark, folder, settings)
+def transfer_plans(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """The plans of every eligible item, kept in a folder of their own for each state of the reports.
+
+    A later call reads them back, and a run that was stopped goes on from its last finished batch.
+    """
     key = _key(spark, folder, settings)
     if key not in _PLANS:
-        path = os.path.join(run_dir(spark, "plans"), "plans")
-        plans = allocation.solve_into(net, path, settings.output_partitions)
-        _PLANS[key] = path
-        return net, plans
-    return net, allocation.read_plans(spark, _PLANS[key])
-
-
-def _item_results(spark: SparkSession, folder: str) -> DataFrame:
-    net, plans = _plans(spark, folder)
-    status = allocation.plan_status(plans)
-    return status.join(net.strategy.select(K.ITEM_ID, "non_lot_item"), K.ITEM_ID)
-
-
-def surplus_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Most units movable per non-lot item in surplus mode."""
-    res = _item_results(spark, folder)
-    return res.filter((F.col("mode") == "surplus") & F.col("non_lot_item")).select(
-        K.ITEM_ID, F.col("units_moved").cast("long")
-    )
-
-
-def expiring_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Most expiring units movable per lot item in expire mode."""
-    res = _item_results(spark, folder)
-    return res.filter(F.col("mode") == "expire").select(K.ITEM_ID, F.col("units_moved").cast("long"))
-
-
-def combined_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Best combined score per item in combined mode, with the units of a best plan."""
-    res = _item_results(spark, folder)
-    return res.filter(F.col("mode") == "both").select(
-        K.ITEM_ID, F.col("score").cast("long").alias("best_score"), F.col("units_moved").cast("long")
-    )
+        path = run_dir(spark, "plans", key[1:])
+        _PLANS[key] = allocation.plan_into(transfer_network(spark, folder, settings), path)
+    return _PLANS[key]
 
 
 def refined_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The lanes and quantities of every item whose plan is proven best."""
-    _, plans = _plans(spark, folder)
-    return allocation.plan_lanes(plans, proven_only=True)
+    return allocation.plan_lanes(transfer_plans(spark, folder))
 
 
 def plan_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per eligible item: mode, score bound, achieved score and whether it is proven best."""
-    _, plans = _plans(spark, folder)
-    return allocation.plan_status(plans).select(K.ITEM_ID, "mode", "bound", "score", "status")
+    return allocation.plan_status(transfer_plans(spark, folder)).drop("units_moved")
 
 
 # ---------------------------------------------------------------- the whole run
 
 
 class TransferRun:
-    """One rebalancing run: prepared inventory, plans, labels and published reports.
+    """One rebalancing run: plans, labels and published reports.
 
-    Inputs are written once under the run folder and read back, so each
-    later stage starts from files: the prepared inventory, the plans (per
-    item, resumable) and the reports.
+    The labelled transfers are written once; the reports and totals start from that table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings(), out: str | None = None):
-        self.spark, self.settings = spark, settings
-        self.out = out or run_dir(spark, "transfers")
-        self.prepared = prepared_table(spark, folder, os.path.join(self.out, "prepared"), settings)
-        self.net = allocation.Network(self.prepared, settings)
-        self.plans = allocation.solve_into(self.net, os.path.join(self.out, "plans"), settings.output_partitions)
-        lanes_out = allocation.plan_lanes(self.plans, proven_only=False)
-        status = labels.lot_usage_status(self.prepared)
-        min_days = labels.minimum_days(self.prepared)
-        labelled = labels.transfer_reasons(lanes_out, self.net.providers, self.net.receivers, status, min_days)
-        self.details = reports.transfer_details(labelled, self.net.providers, self.net.receivers)
-        self.potential = reports.rebalancing_potential(self.prepared)
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()):
+        stock = prepared(spark, folder, settings)
+        net = transfer_network(spark, folder, settings)
+        plans = transfer_plans(spark, folder, settings)
+        lanes_out = allocation.plan_lanes(plans, proven_only=False)
+        labelled = labels.transfer_reasons(
+            lanes_out, net.providers, net.receivers, labels.lot_usage_status(stock), labels.minimum_days(stock)
+        )
+        self.details = cut_lineage(reports.transfer_details(labelled, net.providers, net.receivers))
+        self.potential = reports.rebalancing_potential(stock)
+        self.solved = allocation.plan_status(plans).filter("status = 'optimal'").select(K.ITEM_ID)
 
     def transfer_report(self) -> DataFrame:
         return reports.transfer_report(self.details)
 
     def item_summary(self) -> DataFrame:
-        return reports.item_summary(self.net.eligible, self.potential, self.details)
+        return reports.item_summary(self.solved, self.potential, self.details)
 
     def run_totals(self) -> DataFrame:
         return reports.run_totals(self.details)
 
-    def write(self) -> str:
-        """Write the transfer report, item summary and run totals; return the folder."""
-        self.transfer_report().write.parquet(os.path.join(self.out, "transfer_report"))
-        reports.with_display_headers(self.item_summary(), K.SUMMARY_HEADERS).write.parquet(
-            os.path.join(self.out, "item_summary")
-        )
-        self.run_totals().write.parquet(os.path.join(self.out, "run_totals"))
-        return self.out
+    def write(self, out: str) -> str:
+        """Write the transfer report, item summary and run totals below ``out``, a new folder; return it."""
+        self.transfer_report().write.parquet(os.path.join(out, "transfer_report"))
+        reports.with_display_headers(self.item_summary(), K.SUMMARY_HEADERS).write.parquet(os.path.join(out, "item_summary"))
+        self.run_totals().write.parquet(os.path.join(out, "run_totals"))
+        return out
 
 
 def recommended_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: plan, label and publish; returns the written transfer report."""
-    run = TransferRun(spark, folder)
-    path = run.write()
+    path = _run(spark, folder).write(run_dir(spark, "transfers"))
     return spark.read.parquet(os.path.join(path, "transfer_report"))
 
 
 _RUNS: dict = {}
 
 
-def _run(spark: SparkSession, folder: str) -> "TransferRun":
+def _run(spark: SparkSession, folder: str) -> TransferRun:
     key = _key(spark, folder, Settings())
     if key not in _RUNS:
         _RUNS[key] = TransferRun(spark, folder)
@@ -273,7 +237,7 @@ def transfer_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Per eligible item: balance potential, expiring value and recommended transfer value."""
+    """Per solved item: balance potential, expiring value and recommended transfer value."""
     return _run(spark, folder).item_summary()
 
 

@@ -50,16 +50,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` saved to the shared checkpoint folder and read back.
+    """``df`` written as Parquet below the shared folder and read back.
 
-    Later plans start from the saved files, so they stay short and a lost
-    executor never recomputes what came before.
+    Later plans start from the saved files and read only the columns they need, and a
+    lost executor never recomputes what came before.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared folder for the outputs of one run."""
+def run_dir(spark: SparkSession, name: str, inputs: object = None) -> str:
+    """A folder below the shared folder for the outputs of one run: a new one, or always the same for given ``inputs``."""
     base = shared_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    run = uuid.uuid5(uuid.NAMESPACE_OID, repr(inputs)) if inputs is not None else uuid.uuid4()
+    return os.path.join(base, f"{name}-{run.hex}")

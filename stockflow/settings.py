@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 OBJECTIVES = ("surplus", "expire", "both")
 
@@ -18,12 +18,10 @@ class Settings:
     keep_send_only: keep rows of sites that may send but not receive.
     expiry_running_max: count expiring units from the running maximum of the
         unused stock instead of its plain difference.
-    search_nodes: work budget of the exact plan search per item, counted in
-        relaxations solved, so a rerun returns the same plans.
-    search_max_lanes: items with more kept lanes than this keep the folded plan.
-    deciles_budget: scale the search budget of valuable items by value decile.
+    plan_orders: orders of asking that are tried for every item; the best plan stays.
+    plan_batches: parts of the items that are planned and committed one after the other, so a run
+        that is started again skips the finished ones.
     output_partitions: number of hash buckets of item ids used for written tables.
-    plan_partitions: tasks of the per-item planning step; 0 picks four per core.
     """
 
     objective: str = "both"
@@ -31,12 +29,9 @@ class Settings:
     default_min_shipment: float = 50.0
     keep_send_only: bool = False
     expiry_running_max: bool = False
-    search_nodes: int = 400
-    search_max_lanes: int = 160
-    deciles_budget: bool = False
+    plan_orders: int = 4
+    plan_batches: int = 1
     output_partitions: int = 16
-    plan_partitions: int = 0
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         if self.objective not in OBJECTIVES:

@@ -1,15 +1,17 @@
-"""Worked allocation cases and a brute-force check of the planning kernel."""
+"""Worked allocation cases, and plans of small random networks compared with the best by trying all."""
 
 from __future__ import annotations
 
 import itertools
+import math
+import random
+from collections import defaultdict
+from functools import reduce
 
-import numpy as np
 import pytest
-from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
-from stockflow.operators import allocation, network, planning
+from stockflow.operators import allocation, network
 from stockflow.plans.prepare import prepare_inventory
 from stockflow.settings import Settings
 
@@ -18,7 +20,7 @@ from reports import empty_lot, empty_nonlot, lot_report, nonlot_report
 
 def _plan(spark, lot, nonlot, objective="both"):
     net = allocation.Network(prepare_inventory(lot, nonlot), Settings(objective=objective))
-    plans = allocation.solve(net)
+    plans = allocation.planned(net)
     lanes = {
         (r.sender_bu, r.lot_id, r.receiver_bu): r.qty
         for r in allocation.plan_lanes(plans).collect()
@@ -54,7 +56,7 @@ def test_g4_own_expiring_lot_at_receiver(spark):
     assert lanes == {("1", "A", "2"): 18}
 
 
-def test_g5_search_beats_fold(spark):
+def test_other_order_avoids_a_rest_below_the_minimum(spark):
     nonlot = nonlot_report(spark, [("1", 40, 1), ("2", 23, 1), ("3", 25, 1)])
     lanes, status, _ = _plan(spark, empty_lot(spark), nonlot)
     assert lanes == {("1", "NONLOT", "2"): 5, ("1", "NONLOT", "3"): 5}
@@ -68,28 +70,6 @@ def test_plan_repeats_with_other_partitioning(spark):
     assert first == second
 
 
-def _shelf_network(**over):
-    """One lot of 20 units for a site that holds 4.5 units of its own and can use 11.5 in time."""
-    fields = dict(
-        lane_lot=np.array([1]), lane_recv=np.array([0]), lo=np.array([1]), hi=np.array([11]), w=np.array([1]),
-        lot_site=["b", "a"], cap=np.array([0.0, 20.0]), qty=np.array([4.5, 20.0]), lot_days=np.array([23.0, 23.0]),
-        lot_ship=np.zeros(2), recv_site=["b"], need=np.array([-1]), use=np.array([0.5]), shelf=True,
-    )
-    return planning.ItemNetwork(**(fields | over))
-
-
-def test_fractional_stock_leaves_whole_units_of_room():
-    net = _shelf_network()
-    assert planning.fold(net, np.array([0])).tolist() == [7]
-
-
-def test_unsolved_relaxation_proves_nothing(monkeypatch):
-    net = _shelf_network(shelf=False)
-    monkeypatch.setattr(planning, "lp_max", lambda *_: ("limit", None, None))
-    plan, proven, _ = planning.search(net, np.array([0]), 10)
-    assert plan.tolist() == [0] and not proven
-
-
 def test_largest_minimum_equals_that_of_all_lanes(spark):
     nonlot = nonlot_report(spark, [("1", 40, 1), ("2", 23, 1), ("3", 25, 1), ("4", 90, 1)])
     net = allocation.Network(prepare_inventory(empty_lot(spark), nonlot), Settings())
@@ -100,57 +80,80 @@ def test_largest_minimum_equals_that_of_all_lanes(spark):
     assert [row.max_lo for row in found] == [every]
 
 
-def _independent_ok(net, x) -> bool:
-    """Caps, needs and lane bounds, checked without the kernel's code."""
-    for l, v in enumerate(x):
-        if v != 0 and not (net.lo[l] <= v <= net.hi[l]):
-            return False
-    sent = np.zeros(len(net.cap))
-    got = np.zeros(len(net.need))
-    for l, v in enumerate(x):
-        sent[net.lane_lot[l]] += v
-        got[net.lane_recv[l]] += v
-    if np.any(sent > net.cap + 1e-9):
-        return False
-    return all(net.need[j] < 0 or got[j] <= net.need[j] for j in range(len(net.need)))
-
-
-@hsettings(max_examples=40, deadline=None)
-@given(
-    caps=st.lists(st.integers(0, 12), min_size=1, max_size=3),
-    needs=st.lists(st.integers(0, 12), min_size=1, max_size=3),
-    lo=st.integers(1, 5),
-    heavy=st.booleans(),
-)
-def test_search_equals_brute_force(caps, needs, lo, heavy):
-    lane_lot, lane_recv, los, his = [], [], [], []
-    for i, c in enumerate(caps):
-        for j, n in enumerate(needs):
-            hi = min(c, n)
-            if hi >= lo:
-                lane_lot.append(i)
-                lane_recv.append(j)
-                los.append(lo)
-                his.append(hi)
-    if not los or len(los) > 6:
-        return
-    w = np.array([11 if heavy and lane_lot[l] == 0 else 1 for l in range(len(los))], dtype=np.int64)
-    net = planning.ItemNetwork(
-        lane_lot=np.array(lane_lot, dtype=np.int64), lane_recv=np.array(lane_recv, dtype=np.int64),
-        lo=np.array(los, dtype=np.int64), hi=np.array(his, dtype=np.int64), w=w,
-        lot_site=[f"s{i}" for i in range(len(caps))], cap=np.array(caps, dtype=np.float64),
-        qty=np.array(caps, dtype=np.float64), lot_days=np.zeros(len(caps)), lot_ship=np.zeros(len(caps)),
-        recv_site=[f"r{j}" for j in range(len(needs))], need=np.array(needs, dtype=np.int64),
-        use=np.ones(len(needs)), shelf=False,
-    )
-    best = 0
-    choices = [[0] + list(range(los[l], his[l] + 1)) for l in range(len(los))]
-    for x in itertools.product(*choices):
-        if _independent_ok(net, x):
-            best = max(best, int(np.dot(w, x)))
-    start = planning.fold(net, np.arange(len(los)))
-    assert _independent_ok(net, start)
-    x, proven, _ = planning.search(net, start, 5000)
-    assert _independent_ok(net, x)
-    assert proven
-    assert int(np.dot(w, x)) == best
+def test_stopped_run_goes_on_after_its_finished_batches(spark, tmp_path, monkeypatch):
+    nonlot = reduce(lambda a, b: a.union(b), (nonlot_report(spark, [("1", 100, 1), ("2", 10, 1)], item=str(item)) for item in range(6)))
+    net = allocation.Network(prepare_inventory(empty_lot(spark), nonlot), Settings(plan_batches=2, plan_orders=1))
+    plan, runs = allocation.planned, []
+
+    def stops_at_second(part):
+        runs.append(part)
+        if len(runs) == 2:
+            raise InterruptedError
+        return plan(part)
+
+    monkeypatch.setattr(allocation, "planned", stops_at_second)
+    with pytest.raises(InterruptedError):
+        allocation.plan_into(net, str(tmp_path / "plans"))
+    lanes = allocation.plan_lanes(allocation.plan_into(net, str(tmp_path / "plans")))
+    assert len(runs) == 3
+    assert sorted(row.item_id for row in lanes.collect()) == [str(item) for item in range(6)]
+
+
+def _breaches(plan: dict, lanes: dict, lots: list, use: dict) -> list:
+    """The limits that a plan {(sender, lot, receiver): units} of one item breaks, stated plainly."""
+    broken = [lane for lane, units in plan.items() if not max(lanes[lane].lo, 1) <= units <= lanes[lane].hi]
+    sent, got = defaultdict(int), defaultdict(int)
+    for (sender, lot, receiver), units in plan.items():
+        sent[sender, lot] += units
+        got[receiver] += units
+    broken += [lot for lot in lots if sent[lot.inv_bu, lot.lot_id] > lot.cap]
+    broken += [lane for lane in plan if lanes[lane].need is not None and got[lane[2]] > lanes[lane].need]
+    for site in got:
+        load = received = 0
+        for lot in sorted(lots, key=lambda row: (row.days_to_expire or 0, row.inv_bu, row.lot_id)):
+            units, own = plan.get((lot.inv_bu, lot.lot_id, site), 0), lot.inv_bu == site
+            load += units + (lot.lot_qty_on_hand - sent[lot.inv_bu, lot.lot_id] if own else 0)
+            room = use[site] * ((lot.days_to_expire or 0) - (lot.default_shipment_days or 0))
+            if lot.lot_id != "NONLOT" and (units or own and received) and load > room + 1e-6:
+                broken.append((site, lot.lot_id))
+            received += units
+    return broken
+
+
+def _best_score(lanes: dict, lots: list, use: dict, weight: dict) -> int:
+    keys = list(lanes)
+    choices = [[0, *range(max(lanes[key].lo, 1), lanes[key].hi + 1)] for key in keys]
+    plans = ({key: units for key, units in zip(keys, chosen) if units} for chosen in itertools.product(*choices))
+    scored = sorted(((sum(weight[key] * units for key, units in plan.items()), plan) for plan in plans), key=lambda row: -row[0])
+    return next(score for score, plan in scored if not _breaches(plan, lanes, lots, use))
+
+
+def test_plans_of_random_items_are_legal_and_best_where_they_say_so(spark):
+    pick = random.Random(5)
+    reports_ = []
+    for item in range(24):
+        rows = [(str(site), lot, pick.randint(0, 25), pick.randint(5, 70), pick.choice([0, 0.3, 0.5, 1])) for site in range(1, 5) for lot in "AB"[: pick.randint(1, 2)]]
+        # A site uses the same amount of an item whichever lot it takes.
+        daily = {site: use for site, _, _, _, use in rows}
+        rows = [(site, lot, units, days, daily[site]) for site, lot, units, days, _ in rows]
+        reports_.append(lot_report(spark, rows, item=str(100 + item), target=pick.choice([10, 30]), price=pick.choice([10.0, 25.0, 60.0])))
+    net = allocation.Network(prepare_inventory(reduce(lambda a, b: a.union(b), reports_), empty_nonlot(spark)), Settings())
+    plans = allocation.planned(net).cache()
+    lanes, lots, use, plan, weight = (defaultdict(dict) for _ in range(5))
+    for row in net.bounds.collect():
+        key = (row.sender_bu, row.lot_id, row.receiver_bu)
+        lanes[row.item_id][key], use[row.item_id][row.receiver_bu] = row, row.r_use
+        weight[row.item_id][key] = 11 if row["mode"] == "both" and row.s_expiring > 0 else 1
+    for row in net.caps.collect():
+        lots[row.item_id].setdefault("all", []).append(row)
+    for row in allocation.plan_lanes(plans, proven_only=False).collect():
+        plan[row.item_id][row.sender_bu, row.lot_id, row.receiver_bu] = row.qty
+    compared = 0
+    for row in allocation.plan_status(plans).collect():
+        item = row.item_id
+        assert not _breaches(plan[item], lanes[item], lots[item].get("all", []), use[item])
+        assert row.score == sum(weight[item][key] * units for key, units in plan[item].items()) <= row.bound
+        if row.status == "optimal" and math.prod(lane.hi + 1 for lane in lanes[item].values()) <= 30_000:
+            assert row.score == _best_score(lanes[item], lots[item]["all"], use[item], weight[item])
+            compared += bool(plan[item])
+    assert compared >= 5

@@ -36,7 +36,7 @@ def test_lot_balances_add_up_to_site_balance(spark, folder):
 
 def test_plans_respect_every_limit(spark, folder):
     net = transfer_network(spark, folder)
-    _, plans = transfers._plans(spark, folder)
+    plans = transfers.transfer_plans(spark, folder)
     lanes = allocation.plan_lanes(plans, proven_only=False)
     keys = ["item_id", "sender_bu", "lot_id", "receiver_bu"]
     assert lanes.join(net.bounds.select(*keys), keys, "left_anti").count() == 0
