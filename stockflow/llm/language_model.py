@@ -1,10 +1,14 @@
 """Score texts with n-gram estimates mixed by deleted interpolation.
 
-A word is spelled byte by byte. The estimates for a byte after the two, one or
+The estimates for a word after the two, one or no words before it are mixed. The last of
+these also covers words never seen: a word is spelled byte by byte. The estimates for a byte after the two, one or
 no bytes before it are mixed with weights that depend on how often the context
 occurred. The spelling, the word's own frequency and an equal chance for every word of
 the vocabulary and one unknown word are mixed in turn. Expectation-maximisation learns
 all weights on counts from training documents held back from the estimates.
+
+Runs of words are counted by hash. Each chunk of texts sends its distinct runs, sorted and
+packed, to the groups that add them up, and gets the totals back in the same order.
 """
 
 from __future__ import annotations
@@ -19,9 +23,12 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.language import fold
 from stockflow.llm.tables import stored
+from stockflow.llm.text import mixed, word_hashes
 
 END = b""
-CHUNK_BYTES = 16 << 20
+ORDER = 3
+CHUNK_BYTES = 8 << 20
+HASH_BITS = 56
 WORDS_AT_ONCE = 400_000
 ROUNDS = 25
 NEVER = -30.0
@@ -155,12 +162,111 @@ def _word_weights(counts: DataFrame, model, fit_tokens: int, words: int) -> np.n
     return weights
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers byte place by byte place, as the high places are mostly zero."""
+    places = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(places, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, n).T).view(np.uint64).ravel()
+
+
+def _word_rows(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts with a 0 for each end token, and the number of tokens in each text."""
+    own = [word_hashes((text.as_py() or b"").lower()) for text in texts.column("text")]
+    end = np.zeros(1, np.uint64)
+    return np.concatenate([part for words in own for part in (words, end)]), np.array([len(words) + 1 for words in own])
+
+
+def _runs(words: np.ndarray) -> np.ndarray:
+    """A row for each length up to ORDER: the hash of the run that ends at each token; one end token stands before a text."""
+    before = [words]
+    for k in range(1, ORDER):
+        older = np.roll(words, k)
+        older[:k] = 0
+        before.append(np.where(before[-1] == 0, np.uint64(0), older) if k > 1 else older)
+    rows = []
+    for length in range(1, ORDER + 1):
+        run = np.full(len(words), length, np.uint64)
+        for k in reversed(range(length)):
+            run = mixed(run * np.uint64(0x9E3779B97F4A7C15) + before[k])
+        rows.append(run >> np.uint64(64 - HASH_BITS))
+    return np.stack(rows)
+
+
+def _run_totals(chunked: DataFrame, groups: int) -> DataFrame:
+    """For each chunk the counts of its distinct runs over all training texts, in the order of their hashes.
+
+    ``fit`` counts the texts for estimates and ``held`` those for weights, which have chunks of their own below 0.
+    """
+    edges = np.array([(k << HASH_BITS) // groups for k in range(1, groups)], np.uint64)
+
+    def ask(texts: pa.Table) -> pa.Table:
+        words, lengths = _word_rows(texts)
+        trained = np.repeat(texts.column("part").to_numpy() != 0, lengths)
+        runs, at = np.unique(_runs(words), return_inverse=True)
+        times = np.bincount(at.ravel(), np.tile(trained, ORDER), len(runs))
+        cuts = [0, *np.searchsorted(runs, edges), len(runs)]
+        parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        return pa.table({
+            "chunk": pa.array([texts.column("chunk")[0].as_py()] * len(parts), pa.int64()),
+            "group": pa.array([k for k, _ in parts], pa.int64()),
+            "n": pa.array([part.stop - part.start for _, part in parts], pa.int64()),
+            "runs": pa.array([_packed(np.diff(runs[part], prepend=np.uint64(0))) for _, part in parts], pa.binary()),
+            "times": pa.array([_packed(times[part]) for _, part in parts], pa.binary()),
+        })
+
+    def add(asked: pa.Table) -> pa.Table:
+        chunks, sizes = asked.column("chunk").to_pylist(), asked.column("n").to_pylist()
+        runs = np.concatenate([np.cumsum(_unpacked(r.as_py(), n), dtype=np.uint64) for r, n in zip(asked.column("runs"), sizes, strict=True)])
+        times = np.concatenate([_unpacked(t.as_py(), n) for t, n in zip(asked.column("times"), sizes, strict=True)])
+        _, at = np.unique(runs, return_inverse=True)
+        held = np.repeat(np.array(chunks) < 0, sizes)
+        stops = np.cumsum(sizes)
+        columns = {"chunk": asked.column("chunk"), "group": asked.column("group"), "n": asked.column("n")}
+        for name, own in (("fit", ~held), ("held", held)):
+            totals = np.bincount(at, times * own)
+            columns[name] = pa.array([_packed(totals[at[b - n : b]]) for n, b in zip(sizes, stops, strict=True)], pa.binary())
+        return pa.table(columns)
+
+    asked = chunked.select("text", "part", "chunk").groupBy("chunk").applyInArrow(ask, "chunk bigint, group bigint, n bigint, runs binary, times binary")
+    return asked.groupBy("group").applyInArrow(add, "chunk bigint, group bigint, n bigint, fit binary, held binary")
+
+
+def _counts(words: np.ndarray, totals: pa.Table, kinds: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """How often the runs that end at each token occur in training texts, a row for each length; and the numbers of the runs."""
+    _, at = np.unique(_runs(words), return_inverse=True)
+    at = at.reshape(ORDER, -1)
+    totals = totals.sort_by("group")
+    sizes = totals.column("n").to_pylist()
+    found = sum(np.concatenate([_unpacked(t.as_py(), n) for t, n in zip(totals.column(kind), sizes, strict=True)]) for kind in kinds)
+    return found[at].astype(float), at
+
+
+def _own(at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often each run occurs in its own text."""
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    _, place, times = np.unique(at + text * (at.max() + 1), return_inverse=True, return_counts=True)
+    return times[place].reshape(at.shape)
+
+
+def _shares(counts: np.ndarray, lengths: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length above 1 the share of a run among those with the same words before, and the bucket of these words."""
+    stop = np.cumsum(lengths)
+    contexts = np.roll(counts[:-1], 1, axis=1)
+    contexts[:, stop - lengths] = counts[0, stop - 1]
+    return [(_share(own, context), _bucket(context)) for own, context in zip(counts[1:], contexts, strict=True)]
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Per document the log10 probability of its text under the model and under smoothed word frequencies.
 
     A tenth of the documents (by a checksum of the id) is held out of all training. Null texts count as
-    empty: just the end token. Word counts cover all training documents. Texts are scored in chunks of
-    about CHUNK_BYTES, each with the counts of its own words only; just the table of
+    empty: just the end token. Counts of words and of runs of up to ORDER words cover all training documents.
+    The score leaves out what a document itself adds to the counts, or its rarest runs would look the likeliest.
+    Texts are scored in chunks of about CHUNK_BYTES, each with the counts of its own runs only; just the table of
     byte trigrams, which can't have more than 2^24 entries, goes to every executor.
     """
     spark = docs.sparkSession
@@ -176,42 +282,67 @@ def text_scores(docs: DataFrame) -> DataFrame:
     model = spark.sparkContext.broadcast(SpellingModel(*(table.column(k).to_numpy() for k in ("gram", "fit", "held"))))
     weights = _word_weights(counts, model, fit_tokens, v)
 
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // CHUNK_BYTES))
-    chunked = rows.withColumn("chunk", chunk).repartition("chunk")
-
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own: dict[int, set[bytes]] = {}
-            for text, at in zip(batch.column("text"), batch.column("chunk").to_pylist(), strict=True):
-                own.setdefault(at, set()).update(tokens(text.as_py()))
-            for at, words in own.items():
-                yield pa.RecordBatch.from_arrays([pa.array([at] * len(words), pa.int64()), pa.array(list(words), pa.binary())], ["chunk", "word"])
-
-    known = chunked.mapInArrow(vocabulary, "chunk bigint, word binary").join(
-        counts.select("word", F.expr("fit + held").alias("times")), "word"
+    groups = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_BYTES
+    place = F.xxhash64("doc_id", "text")
+    chunk = F.when(F.col("part") == 1, -1 - F.pmod(place, F.lit(1 + groups // 10))).otherwise(F.pmod(place, F.lit(groups)))
+    chunked = rows.withColumn("chunk", chunk)
+    totals = stored(_run_totals(chunked, groups))
+
+    def alone(texts: pa.Table, words: np.ndarray, count: np.ndarray, seen: int | np.ndarray) -> np.ndarray:
+        """The probability of each token whatever stands before it."""
+        _, start, at = np.unique(words, return_index=True, return_inverse=True)
+        spelled = [token for text in texts.column("text") for token in tokens(text.as_py())]
+        spelling = 10 ** np.maximum(model.value.log10([spelled[k] for k in start]), NEVER)
+        return weights[0] * count / np.maximum(1, seen) + weights[1] * spelling[at] + weights[2] / (v + 1)
+
+    def learn(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        """How much of the tokens after contexts of each bucket the longer run explains, by expectation-maximisation."""
+        words, lengths = _word_rows(texts)
+        counts, _ = _counts(words, totals, ("fit",))
+        below, out = alone(texts, words, counts[0], fit_tokens), []
+        for order, (share, bucket) in enumerate(_shares(counts, lengths)):
+            times = np.bincount(bucket, minlength=32)
+            weight = np.full(32, 0.5)
+            for _ in range(ROUNDS):
+                longer = weight[bucket] * share
+                credit = np.bincount(bucket, longer / (longer + (1 - weight[bucket]) * below), 32)
+                weight = credit / (times + 1e-3)
+            below = weight[bucket] * share + (1 - weight[bucket]) * below
+            out += [(order, k, float(credit[k]), int(times[k])) for k in np.flatnonzero(times)]
+        return pa.table(dict(zip(("order", "bucket", "credit", "times"), map(pa.array, zip(*out, strict=True)), strict=True)))
+
+    def by_chunk(part: DataFrame):
+        return part.groupBy("chunk")
+
+    learnt = by_chunk(chunked.filter("part = 1")).cogroup(by_chunk(totals.filter("chunk < 0"))).applyInArrow(
+        learn, "order bigint, bucket bigint, credit double, times bigint"
     )
-
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        times = dict(zip(words.column("word").to_pylist(), words.column("times").to_pylist(), strict=True))
-        place: dict[bytes, int] = {}
-        found = [[place.setdefault(t, len(place)) for t in tokens(text.as_py())] for text in texts.column("text")]
-        count = np.array([times.get(word, 0) for word in place], float)
-        base = np.log10((count + 0.1) / (n + 0.1 * (v + 1)))
-        spelled = 10 ** np.maximum(model.value.log10(list(place)), NEVER)
-        mixed = np.log10(weights[0] * count / max(1, n) + weights[1] * spelled + weights[2] / (v + 1))
+    longer = np.zeros((ORDER - 1, 32))
+    for order, bucket, share in learnt.groupBy("order", "bucket").agg(F.sum("credit") / (F.sum("times") + 1)).collect():
+        longer[order, bucket] = share if bucket else 0
+
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        words, lengths = _word_rows(texts)
+        counts, at = _counts(words, totals, ("fit", "held"))
+        count = counts[0]
+        trained = np.repeat(texts.column("part").to_numpy() != 0, lengths)
+        others = counts - _own(at, lengths) * trained
+        chance = alone(texts, words, others[0], n - np.repeat(lengths, lengths) * trained)
+        for weight, (share, bucket) in zip(longer, _shares(others, lengths), strict=True):
+            chance = weight[bucket] * share + (1 - weight[bucket]) * chance
+        start = np.cumsum(lengths) - lengths
         return pa.table({
             "doc_id": texts.column("doc_id"),
-            "held_out": pa.array([part == 0 for part in texts.column("part").to_pylist()]),
-            "n_tokens": pa.array([len(f) for f in found], pa.int64()),
-            "n_known": pa.array([int((count[f] > 0).sum()) for f in found], pa.int64()),
-            "train_tokens": pa.array([n] * len(found), pa.int64()),
-            "base_score": pa.array([float(base[f].sum()) for f in found]),
-            "score": pa.array([float(mixed[f].sum()) for f in found]),
+            "held_out": pa.array(texts.column("part").to_numpy() == 0),
+            "n_tokens": pa.array(lengths, pa.int64()),
+            "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
+            "train_tokens": pa.array([n] * len(lengths), pa.int64()),
+            "base_score": pa.array(np.add.reduceat(np.log10((count + 0.1) / (n + 0.1 * (v + 1))), start)),
+            "score": pa.array(np.add.reduceat(np.log10(chance), start)),
         })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+    return by_chunk(chunked).cogroup(by_chunk(totals)).applyInArrow(
         score,
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )

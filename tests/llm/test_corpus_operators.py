@@ -159,6 +159,14 @@ def test_word_scores_equal_a_plain_count(spark, odd):
         assert rows[i].base_score == pytest.approx(base) and math.isfinite(rows[i].score) and rows[i].score < 0
 
 
+def test_scores_depend_on_word_order(spark):
+    words = STORY.split()
+    docs = spark.createDataFrame([*((i, STORY) for i in range(60)), (100, " ".join(sorted(words)))], "doc_id bigint, text string")
+    rows = {r.doc_id: r for r in language_model.text_scores(docs).collect()}
+    assert rows[100].base_score == pytest.approx(rows[0].base_score)
+    assert not rows[100].held_out and rows[0].score > rows[100].score + 10
+
+
 def test_models_on_held_out_rows(spark, small):
     docs, labels = (spark.read.parquet(os.path.join(os.path.dirname(small), "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
     languages = language.predicted_languages(docs).filter("held_out").join(docs, "doc_id")
