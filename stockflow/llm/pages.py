@@ -23,6 +23,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style noscript template head title textarea select option button svg iframe object canvas".split())
+HEAD = frozenset("html head base link meta noscript script style template title".split())
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 # Words in the class, id or role of an element that mark what isn't the article.
@@ -106,6 +107,8 @@ class _Flattener(HTMLParser):
         return self.open[-1][1] if self.open else OPEN
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag == "br":
             self.blocks[-1].parts.append(" ")
         if tag in VOID and tag != "hr":
@@ -129,6 +132,11 @@ class _Flattener(HTMLParser):
             self.links += tag == "a"
             self.silent += tag in SILENT
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag was left out, unless a silent element inside it is open."""
+        if self.silent == 1 and any(name == "head" for name, _ in self.open):
+            self._close("head")
+
     def _close(self, tag: str) -> None:
         if any(name == tag for name, _ in self.open):
             while True:
@@ -144,6 +152,8 @@ class _Flattener(HTMLParser):
             self.blocks.append(Block(self._surroundings()))
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self._end_head()
         if not self.silent:
             self.blocks[-1].parts.append(data)
             if self.links:

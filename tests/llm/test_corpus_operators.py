@@ -159,6 +159,12 @@ def test_word_scores_equal_a_plain_count(spark, odd):
         assert rows[i].base_score == pytest.approx(base) and math.isfinite(rows[i].score) and rows[i].score < 0
 
 
+@pytest.mark.parametrize("body", ["<body>", "", "<noscript><p>Turn scripts on</p></noscript><body>"])
+def test_page_text_without_end_of_head(body):
+    page = f"<html><head><meta charset=utf-8><title>T</title>{body}<article><h1>Mills</h1><p>{STORY}</p></article>"
+    assert pages.main_text(page, pages.trained_tree()) == f"Mills\n\n{STORY}"
+
+
 def test_scores_depend_on_word_order(spark):
     words = STORY.split()
     docs = spark.createDataFrame([*((i, STORY) for i in range(60)), (100, " ".join(sorted(words)))], "doc_id bigint, text string")
