@@ -1,7 +1,7 @@
 """Find licence statements with ordered signature rules, in Spark expressions only.
 
 Hundreds of regexes are built from licence names and the forms in which texts refer to them.
-A cheap test picks the texts that can hold a statement, a keyword picks the rules
+A cheap test picks the texts that hold any rule's keyword, the keywords pick the rules
 to try, and a detection inside the words of another of the same or a higher
 priority is dropped.
 """
@@ -36,9 +36,9 @@ NAMES = (
     ("epl", "eclipse", "eclipse public"), ("cddl", "cddl", "cddl(?: 1 [01])?"), ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"), ("boost", "boost", "boost software"), ("artistic", "artistic", "artistic"),
     ("unlicense", "unlicense", "unlicense"), ("wtfpl", "wtfpl", "wtfpl"), ("ofl", "sil", "sil open font"),
-    ("cc0", "cc0", "cc0(?: 1 0)?"), ("cc-by-nc-nd", "nd", "cc by nc nd(?: [1234] [05])?"),
-    ("cc-by-nc-sa", "sa", "cc by nc sa(?: [1234] [05])?"), ("cc-by-nc", "nc", "cc by nc(?: [1234] [05])?"),
-    ("cc-by-nd", "nd", "cc by nd(?: [1234] [05])?"), ("cc-by-sa", "sa", "cc by sa(?: [1234] [05])?"),
+    ("cc0", "cc0", "cc0(?: 1 0)?"), ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1234] [05])?"),
+    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1234] [05])?"), ("cc-by-nc", "cc", "cc by nc(?: [1234] [05])?"),
+    ("cc-by-nd", "cc", "cc by nd(?: [1234] [05])?"), ("cc-by-sa", "cc", "cc by sa(?: [1234] [05])?"),
     ("cc-by", "cc", "cc by(?: [1234] [05])?"),
     ("cc-by-nc", "noncommercial", "creative commons attribution noncommercial"),
     ("cc-by-sa", "sharealike", "creative commons attribution sharealike"),
@@ -65,14 +65,12 @@ STATEMENTS = (
     ("proprietary", "permission", "without (?:the )?(?:prior )?(?:express )?(?:written )?permission", 1, 0.4),
 )
 
-MAYBE = rf"(?i)licen[cs]|copyright|rights{NOT_WORD}reserved|public{NOT_WORD}domain|permission|cc{NOT_WORD}by|cc0|spdx"
-
 _RULE = "label string, keyword string, pattern string, priority int, certainty double, sure boolean"
 
 
 def signature_rules() -> list[dict]:
     """Every rule, the sure phrases first."""
-    rows = [(label, words.split()[-1], words, 9, 1.0, True) for label, words in PHRASES]
+    rows = [(label, max(words.split(), key=len), words, 9, 1.0, True) for label, words in PHRASES]
     rows += [
         (label, word, form.format(name), priority, certainty, False)
         for label, word, name in NAMES
@@ -83,6 +81,13 @@ def signature_rules() -> list[dict]:
     return [dict(zip(fields, (a, f" {b} ", f"(?<= ){c}(?= )", *rest), strict=True)) for a, b, c, *rest in rows]
 
 
+def keyword_test() -> str:
+    """A regex that finds a keyword of any rule in a text as it is written."""
+    letter = WORD.removesuffix("+")
+    words = sorted({rule["keyword"] for rule in signature_rules()})
+    return f"(?i)(?<!{letter})(?:{'|'.join(w.strip() + (f'(?!{letter})' if w.endswith(' ') else '') for w in words)})"
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -117,7 +122,7 @@ def license_statements(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     gated = docs.withColumns({
         "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"),
-        "found": F.when(F.col("text").rlike(MAYBE), F.array(words)).otherwise(none),
+        "found": F.when(F.col("text").rlike(keyword_test()), F.array(words)).otherwise(none),
     })
     # The array of at most one text keeps the word form from being worked out once for each rule.
     all_ = F.flatten(F.transform("found", lambda text: F.flatten(F.transform(

@@ -137,6 +137,15 @@ def test_license_statements(spark, odd):
     assert licenses.license_labels(odd).count() == len(ODD)
 
 
+def test_license_forms_without_the_word_license(spark):
+    expected = {
+        "Distributed under the GPL.": "gpl", "Released under Apache 2.0.": "apache-2", "Available under the terms of the MIT": "mit",
+        "Subject to the BSD 3-Clause": "bsd-3", "CC BY-SA 4.0 license": "cc-by-sa",
+    }
+    rows = licenses.license_labels(spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert dict(zip(expected, (r.labels for r in rows), strict=True)) == expected
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=x>Home</a></li></ul></nav><div class="ad">Buy this now</div>
     <article><h1>A &amp; B</h1><p>First   <b>part</b>.<p>So.</p><form><p>Your mail</p></form><script>var t="</p>"</script>
