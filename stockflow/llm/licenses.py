@@ -28,8 +28,8 @@ NAMES = (
     ("gpl-2", "gnu", "gnu general public license(?: as published by the free software foundation)?(?: version| v)? ?2(?: 0)?"),
     ("gpl-3", "gnu", "gnu general public license(?: as published by the free software foundation)?(?: version| v)? ?3(?: 0)?"),
     ("gpl", "gnu", "gnu(?: general public)?"), ("lgpl", "lesser", "gnu lesser general public"),
-    ("lgpl", "lgpl", "lgpl(?: v?[23](?: [01])?)?"), ("agpl-3", "affero", "gnu affero general public"),
-    ("agpl-3", "agpl", "agpl(?: v?3(?: 0)?)?"), ("gfdl", "documentation", "gnu free documentation"),
+    ("lgpl", "lgpl", "lgpl(?: ?v?[23](?: [01])?)?"), ("agpl-3", "affero", "gnu affero general public"),
+    ("agpl-3", "agpl", "agpl(?: ?v?3(?: 0)?)?"), ("gfdl", "documentation", "gnu free documentation"),
     ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("bsd-3", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"), ("bsd", "bsd", "bsd"),
     ("mpl-2", "mozilla", "mozilla public(?: license)?(?: version| v)? ?2(?: 0)?"), ("mpl", "mozilla", "mozilla public"),
@@ -45,6 +45,9 @@ NAMES = (
     ("cc-by", "creative", "creative commons attribution"), ("cc", "creative", "creative commons"),
 )
 
+# Keywords that may have the version in the same word, as in GPLv3.
+JOINED = frozenset(("gpl", "lgpl", "agpl"))
+
 # Forms of a mention with their priority and certainty; {} is the name.
 FORMS = (
     ("licen[cs]ed under (?:the |a )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?", 3, 0.95),
@@ -78,7 +81,7 @@ def signature_rules() -> list[dict]:
     ]
     rows += [(*row, False) for row in STATEMENTS]
     fields = [field.split()[0] for field in _RULE.split(", ")]
-    return [dict(zip(fields, (a, f" {b} ", f"(?<= ){c}(?= )", *rest), strict=True)) for a, b, c, *rest in rows]
+    return [dict(zip(fields, (a, f" {b}" if b in JOINED else f" {b} ", f"(?<= ){c}(?= )", *rest), strict=True)) for a, b, c, *rest in rows]
 
 
 def keyword_test() -> str:

@@ -140,7 +140,8 @@ def test_license_statements(spark, odd):
 def test_license_forms_without_the_word_license(spark):
     expected = {
         "Distributed under the GPL.": "gpl", "Released under Apache 2.0.": "apache-2", "Available under the terms of the MIT": "mit",
-        "Subject to the BSD 3-Clause": "bsd-3", "CC BY-SA 4.0 license": "cc-by-sa",
+        "Subject to the BSD 3-Clause": "bsd-3", "Licensed under GPLv2": "gpl-2", "GPLv3 license": "gpl-3", "GPL2 license": "gpl-2",
+        "released under LGPLv3": "lgpl", "Licensed under LGPLv2.1": "lgpl", "released under AGPLv3": "agpl-3", "CC BY-SA 4.0 license": "cc-by-sa",
     }
     rows = licenses.license_labels(spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")).orderBy("doc_id").collect()
     assert dict(zip(expected, (r.labels for r in rows), strict=True)) == expected
