@@ -12,16 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.tables import stored
 from stockflow.llm.text import alnum_text, mixed, word_hashes
 
 WINDOW_WORDS = 10
 LANE_WORDS = 2048
 BATCH_WORDS = 4_000_000
 TABLE_BITS = 20
-MAX_WINDOWS = 1_000_000
+PART_CHARS = 8_000_000
+PIECE_WORDS = 10_000
 
 
 class PhraseSearch:
@@ -91,8 +93,8 @@ class Benchmark:
             for length, phrases in sorted(by_length.items())
         ]
 
-    def scan(self, texts: list[bytes]) -> tuple[list[int], list[int], list[set[int]]]:
-        """Per text its number of words, of words inside an occurrence, and the items found."""
+    def scan(self, texts: list[bytes]) -> tuple[list[int], list[np.ndarray], list[set[int]]]:
+        """Per text its number of words, the places of words inside an occurrence, and the items found."""
         words = [word_hashes(alnum_text(text)) for text in texts]
         stops = np.cumsum([len(w) + 1 for w in words])
         flat = np.concatenate([part for w in words for part in (w, np.zeros(1, np.uint64))])
@@ -104,9 +106,11 @@ class Benchmark:
             np.add.at(edges, ends + 1, -1)
             for text, phrase in zip(np.searchsorted(stops, ends, "right").tolist(), found.tolist(), strict=True):
                 items[text] |= search.owners[phrase]
-        inside = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
-        hits = inside[stops] - inside[stops - [len(w) + 1 for w in words]]
-        return [len(w) for w in words], hits.tolist(), items
+        inside = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+        starts = stops - [len(w) + 1 for w in words]
+        low, high = np.searchsorted(inside, starts), np.searchsorted(inside, stops)
+        places = [inside[a:b] - start for a, b, start in zip(low, high, starts, strict=True)]
+        return [len(w) for w in words], places, items
 
 
 def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -123,42 +127,86 @@ def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
         yield group
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Add to each document a struct ``hits`` with what it shares with the benchmark.
-
-    Its fields: ``n_words``, ``n_hit`` (words inside an occurrence of a window of
-    ``window`` item words), ``items`` (sorted ids of the items found). An item
-    of fewer words is one window; null or empty texts and items have none. A
-    null item id counts as the empty id. An existing column ``hits`` is replaced.
+def _search(text: Column, items: DataFrame, window: int, places: bool = False) -> Column:
+    """What each text shares with the items, which go to every executor; with ``places`` also which words."""
+    shared = items.sparkSession.sparkContext.broadcast([(name, item) for name, item in items.collect()])
+    kind = "n_words bigint, n_hit bigint, items array<string>" + ", places array<int>" * places
 
-    The items are sent to every executor, which suits test sets of up to
-    MAX_WINDOWS words; a larger set raises an error that asks for several calls.
-    """
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > 8 * MAX_WINDOWS:
-        raise ValueError(f"The benchmark has {size} characters; search it in parts of {8 * MAX_WINDOWS}.")
-    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").collect()
-    items = [(name, text) for name, text in rows]
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    @F.arrow_udf("struct<n_words bigint, n_hit bigint, items array<string>>")
+    @F.arrow_udf(f"struct<{kind}>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tests = Benchmark(shared.value, window)
         for texts in batches:
             n_words: list[int] = []
-            n_hit: list[int] = []
+            hits: list[np.ndarray] = []
             found: list[list[str]] = []
             for group in _groups(texts):
-                words, hits, items = tests.scan(group)
+                words, inside, items = tests.scan(group)
                 n_words += words
-                n_hit += hits
+                hits += inside
                 found += [[tests.names[i] for i in sorted(own)] for own in items]
-            yield pa.StructArray.from_arrays(
-                [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string()))],
-                ["n_words", "n_hit", "items"],
-            )
+            columns = {
+                "n_words": pa.array(n_words, pa.int64()),
+                "n_hit": pa.array([len(own) for own in hits], pa.int64()),
+                "items": pa.array(found, pa.list_(pa.string())),
+            }
+            if places:
+                columns["places"] = pa.array(hits, pa.list_(pa.int32()))
+            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    return scan(text.cast("binary"))
+
+
+def _pieces(items: DataFrame, window: int) -> DataFrame:
+    """Cut long items into pieces that overlap by all but one word of a window, so that every window stays whole."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words = alnum_text((text or "").encode()).split()
+                starts = range(0, max(1, len(words) - window + 1), PIECE_WORDS)
+                pieces = [b" ".join(words[k : k + PIECE_WORDS + window - 1]).decode() for k in starts]
+                yield pa.RecordBatch.from_pydict({"item_id": [name] * len(pieces), "text": pieces})
 
-    return docs.withColumn("hits", scan(F.col("text").cast("binary")))
+    return items.mapInArrow(cut, "item_id string, text string")
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Add to each document a struct ``hits`` with what it shares with the benchmark.
+
+    Its fields: ``n_words``, ``n_hit`` (words inside an occurrence of a window of
+    ``window`` item words), ``items`` (sorted ids of the items found). An item
+    of fewer words is one window; null or empty texts and items have none. A
+    null item id counts as the empty id. An existing column ``hits`` is replaced.
+
+    The items are sent to every executor. A benchmark of more than about PART_CHARS characters
+    is searched in parts, each in a pass over the documents, and what the parts find is merged by text.
+    """
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+    if parts == 1:
+        return docs.withColumn("hits", _search(F.col("text"), items, window))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    pieces = stored(_pieces(items, window).withColumn("part", part))
+    key = F.sha2(F.col("text").cast("binary"), 256)
+    found = None
+    for k in range(1, parts):
+        own = pieces.filter(F.col("part") == k).select("item_id", "text")
+        hits = docs.select(key.alias("_text_key"), _search(F.col("text"), own, window, places=True).alias("hits"))
+        rows = stored(hits.filter("hits.n_hit > 0").select("_text_key", "hits.places", "hits.items").distinct())
+        found = rows if found is None else found.union(rows)
+    merged = found.groupBy("_text_key").agg(F.struct(
+        F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("items")).alias("items")
+    ).alias("_found"))
+    own = pieces.filter("part = 0").select("item_id", "text")
+    first = docs.withColumn("hits", _search(F.col("text"), own, window, places=True)).withColumn("_text_key", key)
+
+    def both(name: str, kind: str) -> Column:
+        return F.array_distinct(F.concat(f"hits.{name}", F.coalesce(f"_found.{name}", F.array().cast(kind))))
+
+    whole = F.struct(
+        F.col("hits.n_words").alias("n_words"), F.size(both("places", "array<int>")).cast("bigint").alias("n_hit"), F.array_sort(both("items", "array<string>")).alias("items")
+    )
+    return first.join(merged, "_text_key", "left").withColumn("hits", whole).drop("_text_key", "_found")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

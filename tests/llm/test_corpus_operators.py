@@ -46,7 +46,10 @@ def test_tokens_equal_a_known_coder(spark, odd, ranks):
     assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD)}
 
 
-def test_benchmark_hits_equal_brute_force(spark, odd):
+@pytest.mark.parametrize("part_chars, piece_words", [(contamination.PART_CHARS, contamination.PIECE_WORDS), (100, 4)])
+def test_benchmark_hits_equal_brute_force(spark, odd, monkeypatch, part_chars, piece_words):
+    monkeypatch.setattr(contamination, "PART_CHARS", part_chars)
+    monkeypatch.setattr(contamination, "PIECE_WORDS", piece_words)
     words = STORY.split()
     texts = [*ODD, "Intro. " + " ".join(words[3:15]).upper() + "! end", " ".join(words[:9]), "word, word", " ".join(words * 3)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
