@@ -132,7 +132,8 @@ def learn_languages(
     """Fit on a bounded sample of the rows that have a ``lang``.
 
     For each language, the ``sample_docs`` documents whose ids have the smallest
-    hashes give up to ``sample_chars`` characters, an equal part from each.
+    hashes give up to ``sample_chars`` characters, an equal part from each, at a place that
+    varies by document. Few documents give at most twice the part that ``sample_docs`` would.
     Rows without text or language teach nothing; no rows give a model without languages.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -142,14 +143,17 @@ def learn_languages(
         .filter(F.col("place") <= sample_docs).select("doc_id", "lang")
     )
     share = 2 * sample_chars // sample_docs
+    place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 4 * share + 1, F.lit(1)))
     parts = (
         usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
-        .select("lang", "doc_id", F.substring("text", 1, 4 * share).alias("text")).collect()
+        .select("lang", "doc_id", F.substr("text", place.cast("int"), F.lit(4 * share)).alias("text")).collect()
     )
     samples: dict[str, list[str]] = {}
     for lang, _, text in sorted(parts):
-        samples.setdefault(lang, []).append(letters(text)[:share])
-    return LanguageModel({lang: "".join(texts)[:sample_chars] for lang, texts in samples.items()})
+        samples.setdefault(lang, []).append(letters(text))
+    return LanguageModel({
+        lang: "".join(text[: min(share, sample_chars // len(texts))] for text in texts) for lang, texts in samples.items()
+    })
 
 
 def language_of(text: Column, model: LanguageModel, session) -> Column:

@@ -186,6 +186,12 @@ def test_scores_depend_on_word_order(spark):
     assert not rows[100].held_out and rows[0].score > rows[100].score + 10
 
 
+def test_every_chosen_document_teaches_its_language(spark):
+    rows = [(i, chr(0x4E00 + i) * 500, "made up") for i in range(20)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample_docs=20, sample_chars=400)
+    assert all(model.letter[0x4E00 + i] for i in range(20))
+
+
 def test_models_on_held_out_rows(spark, small):
     docs, labels = (spark.read.parquet(os.path.join(os.path.dirname(small), "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
     languages = language.predicted_languages(docs).filter("held_out").join(docs, "doc_id")
