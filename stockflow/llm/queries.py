@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.llm import contamination, fingerprints, language, language_model, licenses, near_copies, pages, quality, urls
+from stockflow.llm import centroids, contamination, fingerprints, language, language_model, licenses, near_copies, pages, quality, urls
 from stockflow.llm.bpe import encoding_digest
+from stockflow.llm.word_bpe import word_encoding_digest
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +71,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Find the benchmark passages in every document."""
     return contamination.contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to the ids of word pieces and back."""
+    return word_encoding_digest(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings."""
+    return centroids.centroid_clusters(table(spark, folder, "embeddings"))
