@@ -150,12 +150,13 @@ def centroid_clusters(embeddings: DataFrame) -> DataFrame:
     kept = complete_vectors(embeddings, "embedding").select(F.col("vec_id").cast("bigint").alias("id"), whole_numbers(F.col("embedding")).alias("vector"))
     found, centroids = clustered(stored(kept))
     found = stored(found)
-    spark = embeddings.sparkSession
-    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
-    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
     # A row for each centroid, so small at every size of the input.
-    each = sums.crossJoin(F.broadcast(sums.agg(F.sum("cluster_inertia").alias("inertia"))))
-    each = each.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    each = embeddings.sparkSession.createDataFrame(
+        [(cluster, total, sum(sums.values()), digests[cluster]) for cluster, total in sums.items()],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string",
+    )
     return found.join(F.broadcast(each), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
