@@ -12,6 +12,7 @@ counts as best only when its score reaches a bound that no plan can pass.
 from __future__ import annotations
 
 import copy
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,10 @@ LANE = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
 LOT = [K.ITEM_ID, "way", "sender_bu", K.LOT_ID]
 SITE = [K.ITEM_ID, "way", "receiver_bu"]
 UNLIMITED = 1 << 60
+# Orders of asking in which every lane is open from the start.
+PLAIN_ORDERS = 4
+# Times that the units which lots can send and sites can take narrow each other.
+BOUND_ROUNDS = 3
 
 
 class Network:
@@ -54,13 +59,17 @@ class Network:
         self.needs = receiver_capacity(self.receivers, self.strategy)
         self.bounds = cut_lineage(lane_bounds(self.caps, self.needs))
 
-    def of_batch(self, number: int, batches: int) -> Network:
-        """The planning inputs of one of ``batches`` parts of the items."""
+    def only(self, chosen: Callable[[DataFrame], DataFrame]) -> Network:
+        """The planning inputs of the items that ``chosen`` keeps of a table with their ids."""
         part = copy.copy(self)
         for name in ("strategy", "caps", "needs", "bounds"):
-            setattr(part, name, getattr(self, name).filter(item_bucket(batches) == number))
+            setattr(part, name, chosen(getattr(self, name)))
         return part
 
+    def of_batch(self, number: int, batches: int) -> Network:
+        """The planning inputs of one of ``batches`` parts of the items."""
+        return self.only(lambda rows: rows.filter(item_bucket(batches) == number))
+
 
 def _weight() -> Column:
     return F.when((F.col("mode") == "both") & (F.col("s_expiring") > 0), EXPIRING_WEIGHT).otherwise(PLAIN_WEIGHT)
@@ -119,13 +128,20 @@ def _asked(rows: DataFrame, turn: int, alone: bool) -> DataFrame:
     """Add ``ask``: each lot's units laid out over its open lanes; of those, each site hears one if ``alone``.
 
     The first way asks the sites with most room first, the second those with least, the others in mixed order.
+    Every other searching way asks for less where the rest of a lot or site would fall below the minimum
+    shipment, and tries new lanes first, so that the rest can move too.
     """
+    sparing = (F.col("way") >= PLAIN_ORDERS) & (F.col("way") % 2 == 1)
     # Sites of about the same room come in mixed order, so that lots don't all ask the same one.
     size = F.floor(4 * F.log2(F.greatest("room", F.lit(1))))
     taste = F.when(F.col("way") == 0, -size).when(F.col("way") == 1, size).otherwise(0)
     mixed = F.xxhash64(F.lit(turn), "way", "sender_bu", K.LOT_ID, "receiver_bu")
-    before = Window.partitionBy(LOT).orderBy(taste, mixed, "receiver_bu").rowsBetween(Window.unboundedPreceding, -1)
-    ask = F.least("room", F.col("cap_left") - F.coalesce(F.sum("room").over(before), F.lit(0)))
+    order = sparing & (F.col("qty") > 0), taste, mixed, "receiver_bu"
+    left = F.col("cap_left") - F.coalesce(F.sum("room").over(Window.partitionBy(LOT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ask = F.least("room", left)
+    rests = [F.when((rest > 0) & (rest < F.col("lo")), F.col("lo") - rest).otherwise(0) for rest in (left - ask, F.col("site_room") - ask)]
+    spared = ask - F.greatest(*rests)
+    ask = F.when(sparing & (spared >= F.col("least_units")), spared).otherwise(ask)
     rows = rows.withColumn("ask", F.when((F.col("room") > 0) & (ask >= F.col("least_units")), ask).otherwise(0))
     if alone:
         place = F.row_number().over(Window.partitionBy(SITE).orderBy((F.col("ask") > 0).desc(), "days", "sender_bu", K.LOT_ID))
@@ -164,66 +180,114 @@ def _filled(rows: DataFrame, late: bool) -> DataFrame:
         alone, turn = not moved, turn + 1
 
 
-def plan_transfers(net: Network) -> DataFrame:
-    """A legal plan of every eligible item: its lanes with units, ``score`` and ``weight``.
+def plan_transfers(net: Network, orders: range) -> DataFrame:
+    """A legal plan of every eligible item, the best of those made in these orders: its lanes with units and their ``weight``.
 
     Each lane carries 0 or ``lo`` to ``hi`` units, no lot ships more than its cap, no site
-    takes more than its need or than it can use in time.
+    takes more than its need or than it can use in time. From the fourth order on a part of the
+    lanes, another one each time, waits until the others are filled.
     """
-    ways = F.explode(F.sequence(F.lit(0), F.lit(net.settings.plan_orders - 1))).alias("way")
-    rows = _lanes_and_own_lots(net.bounds, net.caps).select("*", ways, F.lit(0).cast("bigint").alias("qty"))
+    rows = _lanes_and_own_lots(net.bounds, net.caps).select(
+        "*", F.explode(F.sequence(F.lit(orders.start), F.lit(orders.stop - 1))).alias("way"), F.lit(0).cast("bigint").alias("qty")
+    )
+    held_back = (F.col("way") >= PLAIN_ORDERS) & (F.pmod(F.xxhash64("way", "sender_bu", K.LOT_ID, "receiver_bu"), F.lit(5)) < 2)
+    rows = rows.withColumn("late", F.col("late") | held_back)
     # Expiring stock of items in combined mode goes first.
     lanes = _filled(_filled(cut_lineage(rows), late=False), late=True).filter("qty > 0")
-    scores = lanes.groupBy(K.ITEM_ID, "way").agg(F.sum(F.col("qty") * F.col("weight")).alias("score"), F.sum("qty").alias("units"))
-    best = scores.groupBy(K.ITEM_ID).agg(F.max_by("way", F.struct("score", "units", -F.col("way"))).alias("way"))
+    best = _scores(lanes, "way").groupBy(K.ITEM_ID).agg(F.max_by("way", F.struct("score", "units_moved", -F.col("way"))).alias("way"))
     return lanes.join(best, [K.ITEM_ID, "way"]).select(*LANE, "qty", "weight")
 
 
+def usable_lanes(net: Network) -> DataFrame:
+    """Lanes that some legal plan can use, with ``most``, a bound on their units, and ``site_most``, one on all their site takes.
+
+    Whatever a site receives adds to its own lots that expire later, so it must leave time to use them.
+    Its lots count as if they shipped all that their lanes can carry.
+    """
+    lanes = _lanes_and_own_lots(net.bounds, net.caps).withColumn("way", F.lit(0))
+    sent = net.bounds.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(F.least(F.max("cap"), F.sum("hi")).alias("sent"))
+    for _ in range(BOUND_ROUNDS):
+        upto, onward = _site_orders()
+        rows = lanes.join(sent, [K.ITEM_ID, "sender_bu", K.LOT_ID], "left")
+        rows = rows.withColumn("slack", F.col("limit") - F.sum(F.expr("if(own, stock - coalesce(sent, 0), 0)")).over(upto))
+        rows = rows.withColumn("slack", F.least("slack", F.min(F.expr("if(own, slack, null)")).over(onward)))
+        rows = rows.withColumn("site_most", F.least("need", F.floor(F.col("slack") + 1e-9)))
+        rows = rows.withColumn("most", F.least("hi", "site_most")).filter("not own and most >= lo")
+        sent = rows.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(F.least(F.max("cap"), F.sum("most")).alias("sent"))
+    return rows
+
+
+def _within(keys: list[str], units: Column) -> Column:
+    """Whether a lane is among the largest that ``units`` can open at the same time for the lot or site of ``keys``."""
+    group = Window.partitionBy(keys)
+    place = F.row_number().over(group.orderBy(F.col("most").desc(), "sender_bu", K.LOT_ID, "receiver_bu"))
+    return (place * F.min("lo").over(group) <= F.max(units).over(group)) | F.max(units.isNull()).over(group)
+
+
 def score_bounds(net: Network) -> DataFrame:
     """Per eligible item its ``bound`` and ``limit``, a closer one; no plan's score passes either.
 
     ``bound`` takes the least of the caps of the lots with kept lanes, the needs of their
-    receivers and the lanes' highs. ``limit`` also knows that a lot ships no more than its lanes
-    carry and a site takes no more than it can use before the last lot expires.
-    In combined mode the units of expiring lots count ten times more.
+    receivers and the lanes' highs. ``limit`` takes what lots can send and sites can use in time
+    over their usable lanes. In combined mode the units of expiring lots count ten times more.
     """
-    lanes = net.bounds.withColumn("heavy", F.when(F.col("s_expiring") > 0, F.col("hi")))
-    lots = lanes.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(F.max("cap").alias("cap"), F.sum("hi").alias("hi"), F.sum("heavy").alias("heavy"))
-    lots = lots.groupBy(K.ITEM_ID).agg(
-        F.sum("cap").alias("cap"), F.sum(F.least("cap", "hi")).alias("sent"), F.sum("hi").alias("hi"),
-        F.sum(F.expr("if(heavy > 0, cap, 0)")).alias("heavy_cap"), F.sum(F.expr("if(heavy > 0, least(cap, heavy), 0)")).alias("heavy_sent"),
+    lots = net.bounds.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(
+        F.max("cap").alias("cap"), F.sum("hi").alias("hi"), F.max(F.expr("if(s_expiring > 0, cap, 0)")).alias("heavy")
     )
-    room = F.when(F.count("headroom") == F.count("*"), F.max("headroom"))
-    sites = lanes.groupBy(K.ITEM_ID, "receiver_bu").agg(
-        F.max("need").alias("need"), F.least(F.max("need"), F.sum("hi"), room).alias("got"),
-        F.least(F.max("need"), F.coalesce(F.sum("heavy"), F.lit(0)), room).alias("heavy_got"),
+    lots = lots.groupBy(K.ITEM_ID).agg(F.sum("cap").alias("cap"), F.sum("hi").alias("hi"), F.sum("heavy").alias("heavy"))
+    sites = net.bounds.groupBy(K.ITEM_ID, "receiver_bu").agg(F.max("need").alias("need")).groupBy(K.ITEM_ID)
+    sites = sites.agg(F.when(F.count("need") == F.count("*"), F.sum("need")).alias("need"))
+
+    lanes = cut_lineage(usable_lanes(net)).withColumn("heavy", F.when(F.col("weight") == EXPIRING_WEIGHT, F.col("most")))
+    # Minimum shipments limit how many lanes a lot or a site can use, at best its largest.
+    lanes = lanes.withColumns({"lot_uses": _within(LOT, F.col("cap")), "site_uses": _within(SITE, F.col("site_most"))})
+    sent = lanes.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(
+        F.least(F.max("cap"), F.sum(F.expr("if(lot_uses, most, 0)"))).alias("sent"),
+        F.least(F.max("cap"), F.sum("heavy")).alias("cap_heavy"), F.sum("heavy").alias("heavy")
     )
-    sites = sites.groupBy(K.ITEM_ID).agg(
-        F.when(F.count("need") == F.count("*"), F.sum("need")).alias("need"), F.sum("got").alias("got"),
-        F.sum("heavy_got").alias("heavy_got"),
+    sent = sent.groupBy(K.ITEM_ID).agg(F.sum("sent").alias("sent"), F.sum(F.expr("if(heavy > 0, cap_heavy, 0)")).alias("heavy_sent"))
+    got = lanes.groupBy(K.ITEM_ID, "receiver_bu").agg(
+        F.least(F.sum(F.expr("if(site_uses, most, 0)")), F.max("site_most")).alias("got"),
+        F.least(F.coalesce(F.sum("heavy"), F.lit(0)), F.max(F.expr("if(heavy > 0, site_most, null)"))).alias("heavy_got"),
     )
-    rows = net.strategy.select(K.ITEM_ID, "mode").join(lots, K.ITEM_ID, "left").join(sites, K.ITEM_ID, "left")
+    got = got.groupBy(K.ITEM_ID).agg(F.sum("got").alias("got"), F.sum("heavy_got").alias("heavy_got"))
+    rows = net.strategy.select(K.ITEM_ID, "mode")
+    for side in (lots, sites, sent, got):
+        rows = rows.join(side, K.ITEM_ID, "left")
 
     def scored(units: Column, heavy: Column) -> Column:
         units = F.coalesce(units, F.lit(0)).cast("bigint")
         extra = F.when(F.col("mode") == "both", F.least(units, F.coalesce(heavy, F.lit(0)))).otherwise(0)
-        return units + (EXPIRING_WEIGHT - PLAIN_WEIGHT) * extra
+        return (units + (EXPIRING_WEIGHT - PLAIN_WEIGHT) * extra).cast("bigint")
+
+    bound = scored(F.least("cap", "need", "hi"), F.col("heavy"))
+    limit = scored(F.least("sent", "got"), F.least("heavy_sent", "heavy_got"))
+    return rows.select(K.ITEM_ID, "mode", bound.alias("bound"), F.least(bound, limit).alias("limit"))
+
 
-    bound = scored(F.least("cap", "need", "hi"), F.col("heavy_cap"))
-    limit = scored(F.least("sent", "got", "need"), F.least("heavy_sent", "heavy_got"))
-    return rows.select(K.ITEM_ID, "mode", bound.cast("bigint").alias("bound"), limit.cast("bigint").alias("limit"))
+def _scores(plans: DataFrame, *keys: str) -> DataFrame:
+    return plans.groupBy(K.ITEM_ID, *keys).agg(F.sum(F.col("qty") * F.col("weight")).alias("score"), F.sum("qty").alias("units_moved"))
 
 
 def planned(net: Network) -> DataFrame:
     """Plan every eligible item: one row per lane with units, or one without a lane where nothing moves.
 
+    Items whose first plans stay below their limit are planned again in more orders.
     Each row carries its item's mode, ``bound``, the plan's ``score`` and ``units_moved``, and
     the ``status``: ``optimal`` if no plan can score more, else ``feasible``.
     """
-    plans = cut_lineage(plan_transfers(net))
-    done = plans.groupBy(K.ITEM_ID).agg(F.sum(F.col("qty") * F.col("weight")).alias("score"), F.sum("qty").alias("units_moved"))
-    rows = score_bounds(net).join(done, K.ITEM_ID, "left").fillna(0, ["score", "units_moved"])
-    status = F.when(F.col("score") >= F.least("bound", "limit"), "optimal").otherwise("feasible")
+    first, more = net.settings.plan_orders, net.settings.search_orders
+    limits = cut_lineage(score_bounds(net))
+    plans = cut_lineage(plan_transfers(net, range(first)))
+    short = limits.join(_scores(plans), K.ITEM_ID, "left").filter("coalesce(score, 0) < `limit`").select(K.ITEM_ID)
+    short = cut_lineage(short)
+    if more and not short.isEmpty():
+        again = plan_transfers(net.only(lambda rows: rows.join(short, K.ITEM_ID, "left_semi")), range(first, first + more))
+        both = cut_lineage(plans.withColumn("again", F.lit(0)).union(again.withColumn("again", F.lit(1))))
+        best = _scores(both, "again").groupBy(K.ITEM_ID).agg(F.max_by("again", F.struct("score", "units_moved", -F.col("again"))).alias("again"))
+        plans = cut_lineage(both.join(best, [K.ITEM_ID, "again"]).drop("again"))
+    rows = limits.join(_scores(plans), K.ITEM_ID, "left").fillna(0, ["score", "units_moved"])
+    status = F.when(F.col("score") >= F.col("limit"), "optimal").otherwise("feasible")
     return rows.withColumn("status", status).drop("limit").join(plans.drop("weight"), K.ITEM_ID, "left")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import columns as K
-from stockflow.operators import allocation, audit, intervals, labels, network, reports
+from stockflow.operators import allocation, audit, intervals, labels, network, reports, surplus
 from stockflow.plans.inventory import prepared
 from stockflow.session import cut_lineage, run_dir
 from stockflow.settings import Settings
@@ -177,6 +177,12 @@ def plan_status(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.plan_status(transfer_plans(spark, folder)).drop("units_moved")
 
 
+def most_surplus_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item without lots in surplus mode, the most units that can move to short sites."""
+    net = transfer_network(spark, folder)
+    return surplus.surplus_units(net.strategy, net.bounds, allocation.plan_status(transfer_plans(spark, folder)))
+
+
 # ---------------------------------------------------------------- the whole run
 
 
