@@ -15,8 +15,7 @@ import copy
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import columns as K
@@ -24,8 +23,7 @@ from stockflow.operators.aggregates import limit_items, restrict_items
 from stockflow.operators.network import (
     eligible_items, item_strategy, lane_bounds, providers, receiver_capacity, receivers, sender_capacity,
 )
-from stockflow.session import cut_lineage
-from stockflow.sources.tables import item_bucket
+from stockflow.session import StepLog, cut_lineage
 from stockflow.settings import Settings
 
 # Score of one unit from a lot with expiring stock in combined mode, and of any other unit.
@@ -36,6 +34,8 @@ LANE = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
 LOT = [K.ITEM_ID, "way", "sender_bu", K.LOT_ID]
 SITE = [K.ITEM_ID, "way", "receiver_bu"]
 UNLIMITED = 1 << 60
+# Writes a table and reads it back.
+Save = Callable[[DataFrame], DataFrame]
 # Orders of asking in which every lane is open from the start.
 PLAIN_ORDERS = 4
 # Times that the units which lots can send and sites can take narrow each other.
@@ -66,10 +66,6 @@ class Network:
             setattr(part, name, chosen(getattr(self, name)))
         return part
 
-    def of_batch(self, number: int, batches: int) -> Network:
-        """The planning inputs of one of ``batches`` parts of the items."""
-        return self.only(lambda rows: rows.filter(item_bucket(batches) == number))
-
 
 def _weight() -> Column:
     return F.when((F.col("mode") == "both") & (F.col("s_expiring") > 0), EXPIRING_WEIGHT).otherwise(PLAIN_WEIGHT)
@@ -161,7 +157,7 @@ def _granted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("added", added).withColumn("qty", F.col("qty") + F.col("added"))
 
 
-def _filled(rows: DataFrame, late: bool) -> DataFrame:
+def _filled(rows: DataFrame, late: bool, save: Save) -> DataFrame:
     """Rounds of asking and granting until no lane has room; lanes marked ``late`` wait unless ``late``.
 
     Where all that sites were asked for falls below the minimum shipments, they hear one lot at a time,
@@ -170,7 +166,7 @@ def _filled(rows: DataFrame, late: bool) -> DataFrame:
     state, settled = rows.columns, []
     alone, turn = False, 0
     while True:
-        after = cut_lineage(_granted(_asked(_with_room(rows, late), turn, alone)).select(*state, "room", "added"))
+        after = save(_granted(_asked(_with_room(rows, late), turn, alone)).select(*state, "room", "added"))
         moved, is_open = after.agg(F.max("added") > 0, F.max("room") > 0).first()
         if not is_open or (alone and not moved):
             return reduce(DataFrame.union, [*settled, after.select(state)])
@@ -180,7 +176,7 @@ def _filled(rows: DataFrame, late: bool) -> DataFrame:
         alone, turn = not moved, turn + 1
 
 
-def plan_transfers(net: Network, orders: range) -> DataFrame:
+def plan_transfers(net: Network, orders: range, save: Save = cut_lineage) -> DataFrame:
     """A legal plan of every eligible item, the best of those made in these orders: its lanes with units and their ``weight``.
 
     Each lane carries 0 or ``lo`` to ``hi`` units, no lot ships more than its cap, no site
@@ -193,7 +189,7 @@ def plan_transfers(net: Network, orders: range) -> DataFrame:
     held_back = (F.col("way") >= PLAIN_ORDERS) & (F.pmod(F.xxhash64("way", "sender_bu", K.LOT_ID, "receiver_bu"), F.lit(5)) < 2)
     rows = rows.withColumn("late", F.col("late") | held_back)
     # Expiring stock of items in combined mode goes first.
-    lanes = _filled(_filled(cut_lineage(rows), late=False), late=True).filter("qty > 0")
+    lanes = _filled(_filled(save(rows), False, save), True, save).filter("qty > 0")
     best = _scores(lanes, "way").groupBy(K.ITEM_ID).agg(F.max_by("way", F.struct("score", "units_moved", -F.col("way"))).alias("way"))
     return lanes.join(best, [K.ITEM_ID, "way"]).select(*LANE, "qty", "weight")
 
@@ -224,7 +220,7 @@ def _within(keys: list[str], units: Column) -> Column:
     return (place * F.min("lo").over(group) <= F.max(units).over(group)) | F.max(units.isNull()).over(group)
 
 
-def score_bounds(net: Network) -> DataFrame:
+def score_bounds(net: Network, save: Save = cut_lineage) -> DataFrame:
     """Per eligible item its ``bound`` and ``limit``, a closer one; no plan's score passes either.
 
     ``bound`` takes the least of the caps of the lots with kept lanes, the needs of their
@@ -238,7 +234,7 @@ def score_bounds(net: Network) -> DataFrame:
     sites = net.bounds.groupBy(K.ITEM_ID, "receiver_bu").agg(F.max("need").alias("need")).groupBy(K.ITEM_ID)
     sites = sites.agg(F.when(F.count("need") == F.count("*"), F.sum("need")).alias("need"))
 
-    lanes = cut_lineage(usable_lanes(net)).withColumn("heavy", F.when(F.col("weight") == EXPIRING_WEIGHT, F.col("most")))
+    lanes = save(usable_lanes(net)).withColumn("heavy", F.when(F.col("weight") == EXPIRING_WEIGHT, F.col("most")))
     # Minimum shipments limit how many lanes a lot or a site can use, at best its largest.
     lanes = lanes.withColumns({"lot_uses": _within(LOT, F.col("cap")), "site_uses": _within(SITE, F.col("site_most"))})
     sent = lanes.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(
@@ -269,7 +265,7 @@ def _scores(plans: DataFrame, *keys: str) -> DataFrame:
     return plans.groupBy(K.ITEM_ID, *keys).agg(F.sum(F.col("qty") * F.col("weight")).alias("score"), F.sum("qty").alias("units_moved"))
 
 
-def planned(net: Network) -> DataFrame:
+def planned(net: Network, save: Save = cut_lineage) -> DataFrame:
     """Plan every eligible item: one row per lane with units, or one without a lane where nothing moves.
 
     Items whose first plans stay below their limit are planned again in more orders.
@@ -277,15 +273,15 @@ def planned(net: Network) -> DataFrame:
     the ``status``: ``optimal`` if no plan can score more, else ``feasible``.
     """
     first, more = net.settings.plan_orders, net.settings.search_orders
-    limits = cut_lineage(score_bounds(net))
-    plans = cut_lineage(plan_transfers(net, range(first)))
+    limits = save(score_bounds(net, save))
+    plans = save(plan_transfers(net, range(first), save))
     short = limits.join(_scores(plans), K.ITEM_ID, "left").filter("coalesce(score, 0) < `limit`").select(K.ITEM_ID)
-    short = cut_lineage(short)
+    short = save(short)
     if more and not short.isEmpty():
-        again = plan_transfers(net.only(lambda rows: rows.join(short, K.ITEM_ID, "left_semi")), range(first, first + more))
-        both = cut_lineage(plans.withColumn("again", F.lit(0)).union(again.withColumn("again", F.lit(1))))
+        again = plan_transfers(net.only(lambda rows: rows.join(short, K.ITEM_ID, "left_semi")), range(first, first + more), save)
+        both = save(plans.withColumn("again", F.lit(0)).union(again.withColumn("again", F.lit(1))))
         best = _scores(both, "again").groupBy(K.ITEM_ID).agg(F.max_by("again", F.struct("score", "units_moved", -F.col("again"))).alias("again"))
-        plans = cut_lineage(both.join(best, [K.ITEM_ID, "again"]).drop("again"))
+        plans = save(both.join(best, [K.ITEM_ID, "again"]).drop("again"))
     rows = limits.join(_scores(plans), K.ITEM_ID, "left").fillna(0, ["score", "units_moved"])
     status = F.when(F.col("score") >= F.col("limit"), "optimal").otherwise("feasible")
     return rows.withColumn("status", status).drop("limit").join(plans.drop("weight"), K.ITEM_ID, "left")
@@ -301,24 +297,11 @@ def plan_status(plans: DataFrame) -> DataFrame:
     return plans.select(K.ITEM_ID, "mode", "bound", "score", "units_moved", "status").distinct()
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    """Whether a plan was written to ``path``; a run that stopped before its commit left no table there."""
-    try:
-        return bool(spark.read.parquet(path).columns)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def plan_into(net: Network, path: str) -> DataFrame:
-    """Plan the items in batches below ``path``, each committed on its own, and return all plans.
+    """Plan all items, keeping every round below ``path``, and return the plans.
 
-    A run started again with the same ``path`` and inputs skips the batches that are there.
+    Items leave the rounds as soon as nothing more can move for them. A run started again with the same
+    ``path`` and inputs reads the finished rounds and goes on after them, to the same plans.
     """
-    spark, batches = net.strategy.sparkSession, net.settings.plan_batches
-    paths = [f"{path}/batch-{number}-of-{batches}" for number in range(batches)]
-    for number, part in enumerate(paths):
-        if not _finished(spark, part):
-            planned(net.of_batch(number, batches)).write.mode("append").parquet(part)
-    return spark.read.parquet(*paths)
+    log = StepLog(net.strategy.sparkSession, path)
+    return log(planned(net, log))

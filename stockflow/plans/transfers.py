@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stockflow import columns as K
 from stockflow.operators import allocation, audit, intervals, labels, network, reports, surplus
 from stockflow.plans.inventory import prepared
-from stockflow.session import cut_lineage, run_dir
+from stockflow.session import cut_lineage, run_dir, shared_dir
 from stockflow.settings import Settings
 from stockflow.sources.tables import folder_state
+from stockflow.sources.versions import save_next_version
 
 LANE_KEYS = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
 
@@ -158,7 +159,7 @@ def nonlot_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_plans(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The plans of every eligible item, kept in a folder of their own for each state of the reports.
 
-    A later call reads them back, and a run that was stopped goes on from its last finished batch.
+    A later call reads them back, and a run that was stopped goes on after its last finished round.
     """
     key = _key(spark, folder, settings)
     if key not in _PLANS:
@@ -213,18 +214,23 @@ class TransferRun:
     def run_totals(self) -> DataFrame:
         return reports.run_totals(self.details)
 
-    def write(self, out: str) -> str:
-        """Write the transfer report, item summary and run totals below ``out``, a new folder; return it."""
-        self.transfer_report().write.parquet(os.path.join(out, "transfer_report"))
-        reports.with_display_headers(self.item_summary(), K.SUMMARY_HEADERS).write.parquet(os.path.join(out, "item_summary"))
-        self.run_totals().write.parquet(os.path.join(out, "run_totals"))
-        return out
+    def publish(self, out: str) -> dict[str, str]:
+        """Save the transfer report, item summary and run totals below ``out``, each as its next version; return their paths."""
+        tables = {
+            "transfer_report": self.transfer_report(),
+            "item_summary": reports.with_display_headers(self.item_summary(), K.SUMMARY_HEADERS),
+            "run_totals": self.run_totals(),
+        }
+        return {name: save_next_version(table, out, name, "parquet") for name, table in tables.items()}
 
 
-def recommended_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job: plan, label and publish; returns the written transfer report."""
-    path = _run(spark, folder).write(run_dir(spark, "transfers"))
-    return spark.read.parquet(os.path.join(path, "transfer_report"))
+def recommended_transfers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole job: plan, label and publish below ``out``; returns the saved transfer report.
+
+    Without ``out`` the reports go to ``transfer_reports`` in the session's shared folder.
+    """
+    paths = _run(spark, folder).publish(out or os.path.join(shared_dir(spark), "transfer_reports"))
+    return spark.read.parquet(paths["transfer_report"])
 
 
 _RUNS: dict = {}

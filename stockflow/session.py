@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StepLog:
+    """Tables that a job writes one after the other below ``folder``; a job started again reads the finished ones.
+
+    The job must ask for its steps in the same order each time. Every attempt writes a folder of its own, and
+    counts once Spark has marked it as complete, so a stop in the middle of a step leaves nothing that is read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.steps = spark, folder, count()
+
+    def _complete(self, step: str) -> str | None:
+        jvm = self.spark._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{step}/*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        return min(str(mark.getPath().getParent()) for mark in found) if found else None
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        df.write.parquet(path)
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        """``df`` as it was saved by this step, now or in an earlier run."""
+        step = f"{self.folder}/step-{next(self.steps):04d}"
+        path = self._complete(step)
+        if not path:
+            path = f"{step}/{uuid.uuid4().hex}"
+            self._write(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, name: str, inputs: object = None) -> str:
     """A folder below the shared folder for the outputs of one run: a new one, or always the same for given ``inputs``."""
     base = shared_dir(spark)

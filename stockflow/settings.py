@@ -20,8 +20,6 @@ class Settings:
         unused stock instead of its plain difference.
     plan_orders: orders of asking that are tried for every item; the best plan stays.
     search_orders: further orders for items whose plan is not proven best by then.
-    plan_batches: parts of the items that are planned and committed one after the other, so a run
-        that is started again skips the finished ones.
     output_partitions: number of hash buckets of item ids used for written tables.
     """
 
@@ -32,7 +30,6 @@ class Settings:
     expiry_running_max: bool = False
     plan_orders: int = 4
     search_orders: int = 8
-    plan_batches: int = 1
     output_partitions: int = 16
 
     def __post_init__(self):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import allocation, network
 from stockflow.plans.prepare import prepare_inventory
+from stockflow.session import StepLog
 from stockflow.settings import Settings
 
 from reports import empty_lot, empty_nonlot, lot_report, nonlot_report
@@ -80,23 +81,27 @@ def test_largest_minimum_equals_that_of_all_lanes(spark):
     assert [row.max_lo for row in found] == [every]
 
 
-def test_stopped_run_goes_on_after_its_finished_batches(spark, tmp_path, monkeypatch):
-    nonlot = reduce(lambda a, b: a.union(b), (nonlot_report(spark, [("1", 100, 1), ("2", 10, 1)], item=str(item)) for item in range(6)))
-    net = allocation.Network(prepare_inventory(empty_lot(spark), nonlot), Settings(plan_batches=2, plan_orders=1))
-    plan, runs = allocation.planned, []
+def test_stopped_run_goes_on_after_its_finished_rounds(spark, tmp_path, monkeypatch):
+    nonlot = nonlot_report(spark, [("1", 40, 1), ("2", 23, 1), ("3", 25, 1)])
+    net = allocation.Network(prepare_inventory(empty_lot(spark), nonlot), Settings(plan_orders=2, search_orders=0))
+    write, written = StepLog._write, []
 
-    def stops_at_second(part):
-        runs.append(part)
-        if len(runs) == 2:
+    def stops_at_fourth(log, df, path):
+        if len(written) == 3:
             raise InterruptedError
-        return plan(part)
+        written.append(path)
+        write(log, df, path)
 
-    monkeypatch.setattr(allocation, "planned", stops_at_second)
+    monkeypatch.setattr(StepLog, "_write", stops_at_fourth)
     with pytest.raises(InterruptedError):
         allocation.plan_into(net, str(tmp_path / "plans"))
-    lanes = allocation.plan_lanes(allocation.plan_into(net, str(tmp_path / "plans")))
-    assert len(runs) == 3
-    assert sorted(row.item_id for row in lanes.collect()) == [str(item) for item in range(6)]
+    monkeypatch.setattr(StepLog, "_write", lambda log, df, path: (written.append(path), write(log, df, path)))
+    lanes = allocation.plan_lanes(allocation.plan_into(net, str(tmp_path / "plans"))).collect()
+    steps = [path.split("/")[-2] for path in written]
+    assert len(steps) > 4 and steps == sorted(set(steps))
+    assert {(row.sender_bu, row.receiver_bu): row.qty for row in lanes} == {("1", "2"): 5, ("1", "3"): 5}
+    allocation.plan_into(net, str(tmp_path / "plans"))
+    assert len(written) == len(steps)
 
 
 def _breaches(plan: dict, lanes: dict, lots: list, use: dict) -> list:
