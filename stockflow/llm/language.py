@@ -9,11 +9,11 @@ all automata in step, one character at a time, as rows of numpy arrays.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -23,7 +23,8 @@ SAMPLE_CHARS = 20_000
 SEGMENT = 256
 GROUP_CHARS = 1_000_000
 UNKNOWN = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+ID_BUCKETS = 64
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str | None) -> str:
@@ -137,11 +138,12 @@ def learn_languages(
     Rows without text or language teach nothing; no rows give a model without languages.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("lang", "doc_id").distinct().withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= sample_docs).select("doc_id", "lang")
-    )
+    chosen = usable.select("lang", "doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")).distinct()
+    # First in each bucket of ids, so that no task ranks all documents of a common language.
+    for keys in (["lang", "bucket"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample_docs)
+    chosen = chosen.select("doc_id", "lang")
     share = 2 * sample_chars // sample_docs
     place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 4 * share + 1, F.lit(1)))
     parts = (

@@ -29,6 +29,8 @@ END = b""
 ORDER = 3
 CHUNK_BYTES = 8 << 20
 HASH_BITS = 56
+# Hashes of runs of several words leave out their last byte, which makes them smaller to pack.
+RUN_MASK = np.uint64(~0xFF & (1 << 64) - 1)
 WORDS_AT_ONCE = 400_000
 ROUNDS = 25
 NEVER = -30.0
@@ -192,14 +194,15 @@ def _runs(words: np.ndarray) -> np.ndarray:
         run = np.full(len(words), length, np.uint64)
         for k in reversed(range(length)):
             run = mixed(run * np.uint64(0x9E3779B97F4A7C15) + before[k])
-        rows.append(run >> np.uint64(64 - HASH_BITS))
+        run >>= np.uint64(64 - HASH_BITS)
+        rows.append(run & RUN_MASK if length > 1 else run)
     return np.stack(rows)
 
 
 def _run_totals(chunked: DataFrame, groups: int) -> DataFrame:
     """For each chunk the counts of its distinct runs over all training texts, in the order of their hashes.
 
-    ``fit`` counts the texts for estimates and ``held`` those for weights, which have chunks of their own below 0.
+    Texts for weights have chunks of their own, below 0. These also get ``fit``, the counts without such texts.
     """
     edges = np.array([(k << HASH_BITS) // groups for k in range(1, groups)], np.uint64)
 
@@ -226,22 +229,24 @@ def _run_totals(chunked: DataFrame, groups: int) -> DataFrame:
         held = np.repeat(np.array(chunks) < 0, sizes)
         stops = np.cumsum(sizes)
         columns = {"chunk": asked.column("chunk"), "group": asked.column("group"), "n": asked.column("n")}
-        for name, own in (("fit", ~held), ("held", held)):
-            totals = np.bincount(at, times * own)
-            columns[name] = pa.array([_packed(totals[at[b - n : b]]) for n, b in zip(sizes, stops, strict=True)], pa.binary())
+        for name, own in (("total", times), ("fit", times * ~held)):
+            totals = np.bincount(at, own)
+            asks = [name == "total" or chunk < 0 for chunk in chunks]
+            packed = [_packed(totals[at[b - n : b]]) if ask else None for n, b, ask in zip(sizes, stops, asks, strict=True)]
+            columns[name] = pa.array(packed, pa.binary())
         return pa.table(columns)
 
     asked = chunked.select("text", "part", "chunk").groupBy("chunk").applyInArrow(ask, "chunk bigint, group bigint, n bigint, runs binary, times binary")
-    return asked.groupBy("group").applyInArrow(add, "chunk bigint, group bigint, n bigint, fit binary, held binary")
+    return asked.groupBy("group").applyInArrow(add, "chunk bigint, group bigint, n bigint, total binary, fit binary")
 
 
-def _counts(words: np.ndarray, totals: pa.Table, kinds: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _counts(words: np.ndarray, totals: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """How often the runs that end at each token occur in training texts, a row for each length; and the numbers of the runs."""
     _, at = np.unique(_runs(words), return_inverse=True)
     at = at.reshape(ORDER, -1)
     totals = totals.sort_by("group")
     sizes = totals.column("n").to_pylist()
-    found = sum(np.concatenate([_unpacked(t.as_py(), n) for t, n in zip(totals.column(kind), sizes, strict=True)]) for kind in kinds)
+    found = np.concatenate([_unpacked(t.as_py(), n) for t, n in zip(totals.column(kind), sizes, strict=True)])
     return found[at].astype(float), at
 
 
@@ -265,7 +270,8 @@ def text_scores(docs: DataFrame) -> DataFrame:
 
     A tenth of the documents (by a checksum of the id) is held out of all training. Null texts count as
     empty: just the end token. Counts of words and of runs of up to ORDER words cover all training documents.
-    The score leaves out what a document itself adds to the counts, or its rarest runs would look the likeliest.
+    ``fresh_score`` leaves out what a document itself adds to the counts, so that texts of the training documents
+    compare with new ones.
     Texts are scored in chunks of about CHUNK_BYTES, each with the counts of its own runs only; just the table of
     byte trigrams, which can't have more than 2^24 entries, goes to every executor.
     """
@@ -288,18 +294,21 @@ def text_scores(docs: DataFrame) -> DataFrame:
     chunked = rows.withColumn("chunk", chunk)
     totals = stored(_run_totals(chunked, groups))
 
-    def alone(texts: pa.Table, words: np.ndarray, count: np.ndarray, seen: int | np.ndarray) -> np.ndarray:
-        """The probability of each token whatever stands before it."""
+    def spelling(texts: pa.Table, words: np.ndarray) -> np.ndarray:
+        """The probability of each token by its bytes."""
         _, start, at = np.unique(words, return_index=True, return_inverse=True)
         spelled = [token for text in texts.column("text") for token in tokens(text.as_py())]
-        spelling = 10 ** np.maximum(model.value.log10([spelled[k] for k in start]), NEVER)
-        return weights[0] * count / np.maximum(1, seen) + weights[1] * spelling[at] + weights[2] / (v + 1)
+        return (10 ** np.maximum(model.value.log10([spelled[k] for k in start]), NEVER))[at]
+
+    def alone(spelled: np.ndarray, count: np.ndarray, seen: int | np.ndarray) -> np.ndarray:
+        """The probability of each token whatever stands before it."""
+        return weights[0] * count / np.maximum(1, seen) + weights[1] * spelled + weights[2] / (v + 1)
 
     def learn(texts: pa.Table, totals: pa.Table) -> pa.Table:
         """How much of the tokens after contexts of each bucket the longer run explains, by expectation-maximisation."""
         words, lengths = _word_rows(texts)
-        counts, _ = _counts(words, totals, ("fit",))
-        below, out = alone(texts, words, counts[0], fit_tokens), []
+        counts, _ = _counts(words, totals, "fit")
+        below, out = alone(spelling(texts, words), counts[0], fit_tokens), []
         for order, (share, bucket) in enumerate(_shares(counts, lengths)):
             times = np.bincount(bucket, minlength=32)
             weight = np.full(32, 0.5)
@@ -323,14 +332,17 @@ def text_scores(docs: DataFrame) -> DataFrame:
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         words, lengths = _word_rows(texts)
-        counts, at = _counts(words, totals, ("fit", "held"))
-        count = counts[0]
+        counts, at = _counts(words, totals, "total")
+        count, spelled = counts[0], spelling(texts, words)
         trained = np.repeat(texts.column("part").to_numpy() != 0, lengths)
-        others = counts - _own(at, lengths) * trained
-        chance = alone(texts, words, others[0], n - np.repeat(lengths, lengths) * trained)
-        for weight, (share, bucket) in zip(longer, _shares(others, lengths), strict=True):
-            chance = weight[bucket] * share + (1 - weight[bucket]) * chance
         start = np.cumsum(lengths) - lengths
+
+        def logs(counts: np.ndarray, seen: int | np.ndarray) -> pa.Array:
+            chance = alone(spelled, counts[0], seen)
+            for weight, (share, bucket) in zip(longer, _shares(counts, lengths), strict=True):
+                chance = weight[bucket] * share + (1 - weight[bucket]) * chance
+            return pa.array(np.add.reduceat(np.log10(chance), start))
+
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": pa.array(texts.column("part").to_numpy() == 0),
@@ -338,11 +350,12 @@ def text_scores(docs: DataFrame) -> DataFrame:
             "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
             "train_tokens": pa.array([n] * len(lengths), pa.int64()),
             "base_score": pa.array(np.add.reduceat(np.log10((count + 0.1) / (n + 0.1 * (v + 1))), start)),
-            "score": pa.array(np.add.reduceat(np.log10(chance), start)),
+            "score": logs(counts, n),
+            "fresh_score": logs(counts - _own(at, lengths) * trained, n - np.repeat(lengths, lengths) * trained),
         })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return by_chunk(chunked).cogroup(by_chunk(totals)).applyInArrow(
         score,
-        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, fresh_score double",
     )

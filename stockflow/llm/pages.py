@@ -7,6 +7,7 @@ density of a block and its neighbours and by the kind of element around it.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -35,20 +36,25 @@ ASIDE_WORDS = re.compile(
 )
 ELSEWHERE, OPEN, WITHIN = 0, 1, 2
 
-# Labelled blocks: words and share of linked words of the block, of the one before and of the one after,
-# the surroundings (0: marked as boilerplate, 1: not marked, 2: in an article), and 1 for text of the article.
-LABELLED = (
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 0), (2, 1.0, 1, 1.0, 1, 1.0, 0, 0), (8, 0.0, 1, 1.0, 12, 0.0, 0, 0), (45, 0.0, 60, 0.0, 9, 0.0, 0, 0),
-    (120, 0.0, 80, 0.0, 0, 0.0, 0, 0), (15, 0.1, 90, 0.0, 0, 0.0, 0, 0), (60, 0.0, 10, 0.0, 70, 0.0, 0, 0), (30, 0.2, 3, 1.0, 80, 0.0, 0, 0),
-    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0), (2, 1.0, 2, 1.0, 2, 1.0, 1, 0), (3, 0.0, 1, 1.0, 2, 1.0, 1, 0), (6, 0.5, 2, 1.0, 4, 0.0, 1, 0),
-    (4, 0.0, 0, 0.0, 3, 1.0, 1, 0), (12, 0.9, 9, 1.0, 14, 0.9, 1, 0), (5, 0.0, 4, 0.0, 3, 0.0, 1, 0), (7, 0.0, 2, 1.0, 0, 0.0, 1, 0),
-    (25, 0.8, 30, 0.7, 22, 0.9, 1, 0), (9, 0.0, 3, 0.0, 1, 1.0, 1, 0),
-    (9, 0.0, 2, 1.0, 75, 0.0, 1, 1), (80, 0.0, 9, 0.0, 60, 0.0, 1, 1), (60, 0.05, 80, 0.0, 45, 0.0, 1, 1), (40, 0.1, 60, 0.0, 7, 0.0, 1, 1),
-    (6, 0.0, 70, 0.0, 55, 0.0, 1, 1), (150, 0.02, 3, 1.0, 4, 1.0, 1, 1), (22, 0.0, 25, 0.0, 30, 0.0, 1, 1), (35, 0.2, 30, 0.0, 28, 0.1, 1, 1),
-    (10, 0.0, 8, 0.0, 90, 0.0, 2, 1), (90, 0.0, 10, 0.0, 2, 0.0, 2, 1), (2, 0.0, 90, 0.0, 1, 0.0, 2, 1), (1, 0.0, 2, 0.0, 9, 0.0, 2, 1),
-    (9, 0.0, 1, 0.0, 0, 0.0, 2, 1), (30, 0.3, 40, 0.0, 20, 0.0, 2, 1), (5, 0.0, 0, 0.0, 0, 0.0, 2, 1), (70, 0.1, 3, 0.0, 60, 0.0, 2, 1),
-    (3, 1.0, 80, 0.0, 4, 1.0, 2, 0), (4, 1.0, 3, 1.0, 2, 1.0, 2, 0), (12, 1.0, 9, 1.0, 11, 1.0, 2, 0), (2, 1.0, 30, 0.0, 0, 0.0, 2, 0),
-)
+# Kinds of blocks with their words and share of linked words. A block marked as boilerplate is no neighbour.
+KINDS = {"none": ((0, 0.0),), "link": ((1, 1.0), (12, 0.8)), "line": ((1, 0.0), (5, 0.2)), "text": ((10, 0.2), (80, 0.0))}
+# Blocks with the blocks before and after them that are no text of the article although nothing marks
+# them: lists of links, their headings and ends, and links that stand alone.
+BOILERPLATE = {
+    ("link", "none", "none"), ("link", "none", "link"), ("link", "link", "none"), ("link", "link", "link"),
+    ("link", "link", "line"), ("link", "link", "text"), ("link", "line", "link"), ("link", "text", "link"),
+    ("line", "none", "link"), ("line", "link", "none"), ("line", "link", "link"),
+}
+
+
+def labelled_blocks() -> np.ndarray:
+    """Words and link density of a block, the one before and the one after, the surroundings, and 1 for text of the article."""
+    rows = []
+    for kinds in itertools.product(("link", "line", "text"), KINDS, KINDS):
+        for own, before, after in itertools.product(*(KINDS[kind] for kind in kinds)):
+            around = ((ELSEWHERE, 0), (OPEN, kinds not in BOILERPLATE), (WITHIN, 1))
+            rows += [(*own, *before, *after, place, is_text) for place, is_text in around]
+    return np.array(rows, float)
 
 
 @dataclass
@@ -170,15 +176,22 @@ def blocks_of(html: str) -> list[Block]:
 
 def features(blocks: list[Block]) -> np.ndarray:
     """Words and link density of each block and its neighbours, and the surroundings."""
-    words = np.array([0, *(len(b.text.split()) for b in blocks), 0], float)
-    links = np.array([0, *(b.linked for b in blocks), 0]) / np.maximum(words, 1)
-    around = [b.surroundings for b in blocks]
-    return np.column_stack([words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:], around])
+    around = np.array([b.surroundings for b in blocks], float)
+    words = np.array([len(b.text.split()) for b in blocks], float)
+    own = np.column_stack([words, np.array([b.linked for b in blocks]) / np.maximum(words, 1)])
+    # The nearest blocks before and after that aren't marked; row 0 stands for none.
+    near = np.vstack([[0, 0], own])
+    place = np.where(around != ELSEWHERE, np.arange(1, len(blocks) + 1), 0)
+    before = np.maximum.accumulate(np.concatenate([[0], place[:-1]]))
+    last = len(blocks) + 1
+    after = np.minimum.accumulate(np.where(place, place, last)[::-1])[::-1]
+    after = np.concatenate([after[1:], [last]]) % last
+    return np.column_stack([own, near[before], near[after], around])
 
 
 def trained_tree() -> Tree:
     """The tree for the labelled blocks."""
-    table = np.array(LABELLED)
+    table = labelled_blocks()
     return Tree.grown(table[:, :-1], table[:, -1])
 
 

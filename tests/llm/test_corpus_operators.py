@@ -6,6 +6,7 @@ import math
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
@@ -169,6 +170,7 @@ def test_word_scores_equal_a_plain_count(spark, odd):
     for i, own in tokens.items():
         base = sum(math.log10((counts.get(t, 0) + 0.1) / (n + 0.1 * (v + 1))) for t in own)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(t in counts for t in own), n)
+        assert all(rows[j].score == pytest.approx(rows[i].score) for j in tokens if ODD[j] == ODD[i])
         assert rows[i].base_score == pytest.approx(base) and math.isfinite(rows[i].score) and rows[i].score < 0
 
 
@@ -178,6 +180,29 @@ def test_page_text_without_end_of_head(body):
     assert pages.main_text(page, pages.trained_tree()) == f"Mills\n\n{STORY}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_keeps_links_and_short_ends(tag):
+    menu = "".join(f"<li><a href=/{word}>{word}</a></li>" for word in ("Home", "News", "Contact"))
+    body = f"<h1><a href=/m>The mill</a></h1><p>{STORY}</p><p><a href=/map>See the map</a></p><p>{STORY}</p><p>The end.</p>"
+    page = f"<html><head><title>T</title></head><body><nav>{menu}</nav><{tag}>{body}</{tag}><footer>Imprint</footer></body></html>"
+    text = f"{STORY}\n\nSee the map\n\n{STORY}\n\nThe end."
+    assert pages.main_text(page, pages.trained_tree()) == f"The mill\n\n{text}"
+    # A menu that no tag marks.
+    page = f"<body><ul>{menu}</ul><{tag}><h1>Mills</h1>{body.partition('</h1>')[2]}</{tag}><ul>{menu}</ul></body>"
+    assert pages.main_text(page, pages.trained_tree()) == f"Mills\n\n{text}"
+
+
+def test_article_tags_make_no_difference(small):
+    tree = pages.trained_tree()
+    for html in pq.read_table(os.path.join(small, "pages.parquet"))["html"].to_pylist():
+        assert pages.main_text(html, tree) == pages.main_text(re.sub("</?article>", "", html), tree) != ""
+
+
+def test_numbers_that_are_no_digits_are_no_letters():
+    model = language.LanguageModel({"en": " the mill ", "de": " die alte "})
+    assert model.predict(["½ ²³ ①② Ⅷ 7", "_", None, "mill"])[0] == ["und", "und", "und", "en"]
+
+
 def test_scores_depend_on_word_order(spark):
     words = STORY.split()
     docs = spark.createDataFrame([*((i, STORY) for i in range(60)), (100, " ".join(sorted(words)))], "doc_id bigint, text string")
