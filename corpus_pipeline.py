@@ -18,9 +18,15 @@ from stockflow.llm.queries import ranks_path, table
 from stockflow.llm.tables import stored
 
 
+# Least sureness of a language, from 0 to 1; only a few words of no clear language stay below.
+SURE_FROM = 0.5
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in a language; texts that are null or have no letter go."""
-    return docs.filter(language_of(F.col("text"), learn_languages(docs), spark)["lang_pred"] != UNKNOWN)
+    """Keep documents whose language is clear and put it into ``lang``; texts that are null or have no letter go."""
+    found = docs.withColumn("_language", language_of(F.col("text"), learn_languages(docs), spark))
+    clear = found.filter((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= SURE_FROM))
+    return clear.withColumn("lang", F.col("_language.lang_pred")).select(docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +42,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that share no window of words with the benchmark."""
-    return benchmark_hits(docs, table(spark, folder, "benchmark")).filter("hits.n_hit = 0").select(docs.columns)
+    # The search puts its result into ``hits``, so a column of that name steps aside.
+    aside = docs.withColumnRenamed("hits", "_hits")
+    clean = benchmark_hits(aside, table(spark, folder, "benchmark")).filter("hits.n_hit = 0")
+    return clean.select(aside.columns).withColumnRenamed("_hits", "hits")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
