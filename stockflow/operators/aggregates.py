@@ -134,9 +134,9 @@ def restrict_items(df: DataFrame, chosen: DataFrame) -> DataFrame:
     return df.join(chosen.select(K.ITEM_ID), K.ITEM_ID, "left_semi")
 
 
-def expiring_by_item(df: DataFrame) -> DataFrame:
+def expiring_by_item(df: DataFrame, *more_keys: str) -> DataFrame:
     """Units and value per item that expire before their site can use them; 0 where nothing does."""
     units = F.coalesce(F.col("items_to_expire"), F.lit(0.0))
-    return df.groupBy(K.ITEM_ID).agg(
+    return df.groupBy(*more_keys, K.ITEM_ID).agg(
         F.sum(units).alias("units_to_expire"), F.coalesce(F.sum(units * F.col(K.PRICE)), F.lit(0.0)).alias("value_to_expire")
     )

@@ -93,3 +93,10 @@ def item_value_deciles(values: DataFrame, seconds: float = 500.0) -> DataFrame:
         K.ITEM_ID, "total_item_value", decile.cast("int").alias("decile"),
         (F.lit(seconds) * (decile + 1) / 10).cast("double").alias("budget_seconds"),
     )
+
+
+def lot_pick_order(prepared: DataFrame) -> DataFrame:
+    """Number the lots in stock of every item and site from 1: soonest expiry first, then by lot id and quantity."""
+    lots = prepared.filter((F.col(K.LOT_QTY) > 0) & (F.col(K.LOT_ID) != K.NONLOT))
+    order = Window.partitionBy(K.ITEM_ID, K.INV_BU).orderBy(K.EXPIRE_DATE, K.LOT_ID, K.LOT_QTY)
+    return lots.select(K.ITEM_ID, K.INV_BU, F.row_number().over(order).alias("pick_order"), K.LOT_ID, K.EXPIRE_DATE, K.LOT_QTY)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow import columns as K
-from stockflow.functions.dates import parse_month_first
-from stockflow.operators import aggregates, labels, metrics, network, ranking, reports
-from stockflow.plans.prepare import PREPARED_COLUMNS, prepare_inventory, write_by_item
+from stockflow.operators import aggregates, history, labels, metrics, network, ranking, reports
+from stockflow.plans.prepare import PREPARED_COLUMNS, prepare_by_date, prepare_inventory, write_by_item
 from stockflow.session import run_dir
 from stockflow.settings import Settings
 from stockflow.sources.tables import folder_state, read_lot_report, read_nonlot_report, read_table
@@ -139,24 +138,37 @@ def distinct_lots(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.approx_distinct_lots(prepared(spark, folder))
 
 
-def expiring_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and value that expire unused, per report date and item, next to the item's value at the date before.
-
-    Earlier exports are stacked with the current reports, and the rows of each report date
-    are prepared on their own. The dates are few: one for each export.
-    """
+def _with_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The raw lot and non-lot reports, each stacked with its earlier exports."""
     lots = read_lot_report(spark, folder).unionByName(read_table(spark, folder, "lot_history"), allowMissingColumns=True)
     others = read_nonlot_report(spark, folder).unionByName(read_table(spark, folder, "nonlot_history"), allowMissingColumns=True)
-    lots = lots.withColumn("_on", parse_month_first("query_date"))
-    others = others.withColumn("_on", parse_month_first(K.REPORT_DATE))
-    dates = lots.select("_on").union(others.select("_on")).filter("_on is not null").distinct().orderBy("_on").collect()
-    trend = None
-    for (on,) in dates:
-        own = [rows.filter(F.col("_on") == F.lit(on)).drop("_on") for rows in (lots, others)]
-        rows = aggregates.expiring_by_item(prepare_inventory(*own)).select(F.lit(on).alias("report_date"), "*")
-        trend = trend.union(rows) if trend else rows
-    if trend is None:
-        trend = aggregates.expiring_by_item(prepare_inventory(lots.drop("_on"), others.drop("_on"))).limit(0)
-        trend = trend.select(F.lit(None).cast("date").alias("report_date"), "*")
-    before = Window.partitionBy(K.ITEM_ID).orderBy("report_date")
+    return lots, others
+
+
+def expiring_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and value that expire unused, per report date and item, next to the item's value at the date before."""
+    rows = prepare_by_date(*_with_history(spark, folder)).withColumn(K.REPORT_DATE, F.col("reported_on"))
+    before = Window.partitionBy(K.ITEM_ID).orderBy(K.REPORT_DATE)
+    trend = aggregates.expiring_by_item(rows, K.REPORT_DATE)
     return trend.withColumn("previous_value", F.lag("value_to_expire").over(before))
+
+
+def real_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's real daily use of an item between two reports, beside the use it reports."""
+    return history.observed_daily_use(history.reported_lots(_with_history(spark, folder)[0]))
+
+
+def moved_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Lots that seem to have moved from one site to another between two reports."""
+    return history.observed_transfers(history.reported_lots(_with_history(spark, folder)[0]))
+
+
+def forecast_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast of expiring units against what was left of those lots at the next report."""
+    lots, others = _with_history(spark, folder)
+    return history.expiry_forecast_check(prepare_by_date(lots, others), history.reported_lots(lots))
+
+
+def pick_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every site's lots of an item numbered in the order to use them."""
+    return ranking.lot_pick_order(prepared(spark, folder))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow import columns as K
+from stockflow.functions.dates import parse_month_first
+from stockflow.functions.ids import canonical_id
 from stockflow.operators.cleaning import clean_inventory
 from stockflow.operators.metrics import inventory_metrics
 from stockflow.operators.schema import normalize_report, union_reports
@@ -44,6 +47,26 @@ def prepare_inventory(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Setti
     return inventory_metrics(cleaned, settings.expiry_running_max)
 
 
+def _dated_items(report: DataFrame) -> DataFrame:
+    """Raw rows with a report date, which becomes part of their item id."""
+    def named(column: str) -> str:
+        return next(name for name in (column, *K.ALIASES[column]) if name in report.columns)
+
+    date, item = parse_month_first(named(K.REPORT_DATE)), named(K.ITEM_ID)
+    return report.filter(date.isNotNull()).withColumn(item, F.concat(date.cast("string"), F.lit("|"), canonical_id(item)))
+
+
+def prepare_by_date(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Prepare the rows of every report date on their own, all in one pass; ``reported_on`` has the date.
+
+    Preparation compares rows of one item only, so items of different dates that count as different items
+    stay apart, however many dates there are.
+    """
+    rows = prepare_inventory(_dated_items(lot_raw), _dated_items(nonlot_raw), settings)
+    date, item = F.substring_index(K.ITEM_ID, "|", 1), F.expr(f"substring({K.ITEM_ID}, 12)")
+    return rows.withColumns({"reported_on": date.cast("date"), K.ITEM_ID: item})
+
+
 def write_by_item(df: DataFrame, path: str, buckets: int = 16, mode: str = "errorifexists") -> None:
     """Write a table laid out by item: one folder per hash bucket of the item id.
 

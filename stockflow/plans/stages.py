@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from stockflow import columns as K
 from stockflow.functions import canonical_id
 from stockflow.functions.flags import encode_flag
-from stockflow.operators import cleaning, metrics, schema
+from stockflow.operators import cleaning, history, metrics, schema
 from stockflow.operators.tables import join_tables
 from stockflow.plans.prepare import normalized_reports
-from stockflow.sources.tables import read_lot_report, read_nonlot_report
+from stockflow.sources.tables import read_lot_report, read_nonlot_report, read_table
 
 ROW_KEYS = [K.INV_BU, K.ITEM_ID, K.LOT_ID]
 
@@ -231,29 +231,24 @@ def lot_rows_with_nonlot_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfilled_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows whose missing price, flags, target or use are filled from site-level figures.
+    """Report rows whose missing price, flags, target or use are filled from the site's last earlier report of the item.
 
-    The site-and-item figures of the snapshot (mean price, target and use,
-    strictest flags over the rows that state them) play the previous run:
-    they are full-outer joined back to the rows as ``<name>_backup`` columns
-    and ``real_avg_consumption``, then the row's own values win and the
-    backups fill the gaps.  ``filled`` counts the values a row received.
+    Earlier reports give the mean price, target and use and the strictest flags of their latest date that
+    states them, joined as ``<name>_backup`` columns and ``real_avg_consumption``; a row's own
+    values win. ``filled`` counts the values a row received.
     """
-    stacked = cleaning.nan_to_null(stacked_reports(spark, folder))
-    stacked = cleaning.canonical_ids(stacked).withColumns({
-        c: F.when(F.col(c).isNotNull(), encode_flag(c)) for c in (K.CAN_SEND, K.CAN_RECEIVE)
-    })
     filled_cols = [K.PRICE, K.CAN_SEND, K.CAN_RECEIVE, K.DOI_TARGET, K.USE]
-    rows = stacked.select(*ROW_KEYS, *filled_cols)
-    previous = stacked.groupBy(K.INV_BU, K.ITEM_ID).agg(
-        F.avg(K.PRICE).alias(f"{K.PRICE}_backup"),
-        F.min(K.CAN_SEND).alias(f"{K.CAN_SEND}_backup"),
-        F.min(K.CAN_RECEIVE).alias(f"{K.CAN_RECEIVE}_backup"),
-        F.avg(K.DOI_TARGET).alias(f"{K.DOI_TARGET}_backup"),
-        F.avg(K.USE).alias("real_avg_consumption"),
-    )
-    joined = join_tables(rows, previous, [K.INV_BU, K.ITEM_ID], how="full", null_keys_match=False)
+
+    def readable(rows: DataFrame) -> DataFrame:
+        rows = cleaning.parse_dates(cleaning.canonical_ids(cleaning.nan_to_null(rows)))
+        return rows.withColumns({c: F.when(F.col(c).isNotNull(), encode_flag(c)) for c in (K.CAN_SEND, K.CAN_RECEIVE)})
+
+    rows = readable(stacked_reports(spark, folder)).select(*ROW_KEYS, K.REPORT_DATE, *filled_cols)
+    earlier = readable(normalized_reports(*(read_table(spark, folder, name) for name in ("lot_history", "nonlot_history"))))
+    figures = {c: (F.min if c in (K.CAN_SEND, K.CAN_RECEIVE) else F.avg, f"{c}_backup") for c in filled_cols[:-1]}
+    figures[K.USE] = F.avg, "real_avg_consumption"
+    backups = history.earlier_figures(rows.unionByName(earlier.select(rows.columns)), figures)
     missing = sum(F.col(c).isNull().cast("int") for c in filled_cols)
-    out = joined.withColumn("_missing", missing).transform(cleaning.backfill_attributes)
-    still = sum(F.col(c).isNull().cast("int") for c in filled_cols)
-    return out.select(*ROW_KEYS, *filled_cols, (F.col("_missing") - still).alias("filled"))
+    joined = join_tables(rows, backups, [K.INV_BU, K.ITEM_ID, K.REPORT_DATE], how="left").withColumn("_missing", missing)
+    out = joined.transform(cleaning.backfill_attributes)
+    return out.select(*ROW_KEYS, *filled_cols, (F.col("_missing") - missing).alias("filled"))
