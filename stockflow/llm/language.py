@@ -182,7 +182,8 @@ def language_of(text: Column, model: LanguageModel, session) -> Column:
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
             )
 
-    return predict(text)
+    # Spark runs such a function once, even if both a filter and the result need its value.
+    return predict.asNondeterministic()(text)
 
 
 def fold(key: str, folds: int) -> Column:
