@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow import columns as K
-from stockflow.operators import aggregates, history, labels, metrics, network, ranking, reports
+from stockflow.operators import aggregates, history, labels, metrics, network, projection, ranking, reports
 from stockflow.plans.prepare import PREPARED_COLUMNS, prepare_by_date, prepare_inventory, write_by_item
 from stockflow.session import run_dir
 from stockflow.settings import Settings
@@ -172,3 +172,8 @@ def forecast_check(spark: SparkSession, folder: str) -> DataFrame:
 def pick_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every site's lots of an item numbered in the order to use them."""
     return ranking.lot_pick_order(prepared(spark, folder))
+
+
+def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's stock of each item through the coming six months: units used, expired and left."""
+    return projection.project_stock(prepared(spark, folder))

@@ -34,6 +34,11 @@ def cleaned_reports(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Setting
     return clean_inventory(normalized_reports(lot_raw, nonlot_raw, settings), settings.keep_send_only)
 
 
+def prepare_stacked(stacked: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Clean stacked report rows with the canonical columns and derive every metric."""
+    return inventory_metrics(clean_inventory(stacked, settings.keep_send_only), settings.expiry_running_max)
+
+
 def prepare_inventory(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Normalize, stack and clean both reports, then derive every metric.
 
@@ -43,8 +48,7 @@ def prepare_inventory(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Setti
     ``cumulative_doi``, ``cumulative_item_qty``, ``bu_doi_balance`` and
     ``doi_balance``.
     """
-    cleaned = cleaned_reports(lot_raw, nonlot_raw, settings)
-    return inventory_metrics(cleaned, settings.expiry_running_max)
+    return prepare_stacked(normalized_reports(lot_raw, nonlot_raw, settings), settings)
 
 
 def _dated_items(report: DataFrame) -> DataFrame:
