@@ -71,10 +71,10 @@ def prepare_by_date(lot_raw: DataFrame, nonlot_raw: DataFrame, settings: Setting
     return rows.withColumns({"reported_on": date.cast("date"), K.ITEM_ID: item})
 
 
-def write_by_item(df: DataFrame, path: str, buckets: int = 16, mode: str = "errorifexists") -> None:
+def write_by_item(df: DataFrame, path: str, buckets: int = 16, mode: str = "errorifexists", **options: str) -> None:
     """Write a table laid out by item: one folder per hash bucket of the item id.
 
     Buckets keep the folder count fixed however many items there are, and a
     reader that filters on an item reads one bucket only.
     """
-    df.withColumn("item_bucket", item_bucket(buckets)).write.mode(mode).partitionBy("item_bucket").parquet(path)
+    df.withColumn("item_bucket", item_bucket(buckets)).write.mode(mode).options(**options).partitionBy("item_bucket").parquet(path)
