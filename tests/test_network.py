@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockflow.operators import allocation
+from stockflow.operators import aggregates, allocation, audit, labels, network, surplus
+from stockflow.plans import transfers
 from stockflow.plans.prepare import prepare_inventory
 
 from reports import lot_report, nonlot_report
@@ -20,7 +22,17 @@ def _lanes_unbuilt(net):
     return "bounds" not in vars(net)
 
 
+def _rows(table):
+    return sorted(map(str, table.select(sorted(table.columns)).collect()))
+
+
 def test_item_modes_need_no_lanes(stock):
     net = allocation.Network(stock)
     assert {row.item_id for row in net.strategy.collect()} == {"77", "88"}
     assert _lanes_unbuilt(net)
+
+
+def test_receivers_of_eligible_items_need_no_lanes(stock):
+    net = allocation.Network(stock)
+    assert network.eligible_only(net.receivers, net.eligible).count() == 6
+    assert _lanes_unbuilt(net)
