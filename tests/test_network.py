@@ -36,3 +36,9 @@ def test_receivers_of_eligible_items_need_no_lanes(stock):
     net = allocation.Network(stock)
     assert network.eligible_only(net.receivers, net.eligible).count() == 6
     assert _lanes_unbuilt(net)
+
+
+def test_what_lots_can_send_needs_no_lanes(stock):
+    net = allocation.Network(stock)
+    assert net.caps.filter("cap > 0").count() > 0
+    assert _lanes_unbuilt(net)
