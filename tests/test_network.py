@@ -42,3 +42,9 @@ def test_what_lots_can_send_needs_no_lanes(stock):
     net = allocation.Network(stock)
     assert net.caps.filter("cap > 0").count() > 0
     assert _lanes_unbuilt(net)
+
+
+def test_what_sites_can_take_needs_no_lanes(stock):
+    net = allocation.Network(stock)
+    assert net.needs.filter("need > 0").count() > 0
+    assert _lanes_unbuilt(net)
