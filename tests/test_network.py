@@ -48,3 +48,10 @@ def test_what_sites_can_take_needs_no_lanes(stock):
     net = allocation.Network(stock)
     assert net.needs.filter("need > 0").count() > 0
     assert _lanes_unbuilt(net)
+
+
+def test_eligible_items_need_no_lanes(stock):
+    net = allocation.Network(stock)
+    assert net.eligible.filter("eligible").count() == 2
+    assert _lanes_unbuilt(net)
+    assert "strategy" not in vars(net)
