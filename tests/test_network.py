@@ -55,3 +55,9 @@ def test_eligible_items_need_no_lanes(stock):
     assert net.eligible.filter("eligible").count() == 2
     assert _lanes_unbuilt(net)
     assert "strategy" not in vars(net)
+
+
+def test_interval_transfers_need_no_lanes(spark, small, monkeypatch):
+    monkeypatch.setattr(transfers, "_NETWORKS", {})
+    assert transfers.nonlot_intervals(spark, small).columns == ["item_id", "sender_bu", "receiver_bu", "qty"]
+    assert _lanes_unbuilt(transfers.transfer_network(spark, small))
