@@ -61,3 +61,19 @@ def test_interval_transfers_need_no_lanes(spark, small, monkeypatch):
     monkeypatch.setattr(transfers, "_NETWORKS", {})
     assert transfers.nonlot_intervals(spark, small).columns == ["item_id", "sender_bu", "receiver_bu", "qty"]
     assert _lanes_unbuilt(transfers.transfer_network(spark, small))
+
+
+@pytest.fixture
+def many_pieces(monkeypatch):
+    monkeypatch.setattr(network, "LANES_PER_PIECE", 2)
+
+
+def test_lanes_of_a_large_item_are_paired_in_pieces(stock, many_pieces):
+    net = allocation.Network(stock)
+    lots, sites = network._in_pieces(net.providers.withColumnRenamed("inv_bu", "sender_bu"), net.receivers)
+    assert lots.filter("item_id = '77'").select("piece").distinct().count() > 1
+    assert sites.filter("item_id = '77'").count() == 4 * 5
+    lanes = network.transfer_lanes(net.providers, net.receivers, net.eligible).collect()
+    pairs = {(p.item_id, p.inv_bu, p.lot_id, r.inv_bu) for p in net.providers.collect() for r in net.receivers.collect()
+             if p.item_id == r.item_id and p.inv_bu != r.inv_bu}
+    assert len(lanes) == len(pairs) == 17 and {tuple(lane) for lane in lanes} == pairs
