@@ -77,3 +77,10 @@ def test_lanes_of_a_large_item_are_paired_in_pieces(stock, many_pieces):
     pairs = {(p.item_id, p.inv_bu, p.lot_id, r.inv_bu) for p in net.providers.collect() for r in net.receivers.collect()
              if p.item_id == r.item_id and p.inv_bu != r.inv_bu}
     assert len(lanes) == len(pairs) == 17 and {tuple(lane) for lane in lanes} == pairs
+
+
+def test_minimum_shipments_are_the_same_in_pieces(stock, many_pieces):
+    net = allocation.Network(stock)
+    lanes = network.lanes_with_terms(net.providers, net.receivers, net.eligible)
+    assert [row.lo for row in lanes.select("lo").collect()] == [5] * 17
+    assert _lanes_unbuilt(net)
