@@ -84,3 +84,10 @@ def test_minimum_shipments_are_the_same_in_pieces(stock, many_pieces):
     lanes = network.lanes_with_terms(net.providers, net.receivers, net.eligible)
     assert [row.lo for row in lanes.select("lo").collect()] == [5] * 17
     assert _lanes_unbuilt(net)
+
+
+def test_shelf_life_is_the_same_in_pieces(stock, many_pieces):
+    net = allocation.Network(stock)
+    lanes = network.lanes_with_terms(net.providers, net.receivers, net.eligible).filter("sender_bu = '1' and lot_id = 'A'")
+    assert {row.receiver_bu: row.headroom for row in lanes.collect()} == {"2": 3 * 38, "3": 2 * 38, "4": 38}
+    assert _lanes_unbuilt(net)
