@@ -91,3 +91,13 @@ def test_shelf_life_is_the_same_in_pieces(stock, many_pieces):
     lanes = network.lanes_with_terms(net.providers, net.receivers, net.eligible).filter("sender_bu = '1' and lot_id = 'A'")
     assert {row.receiver_bu: row.headroom for row in lanes.collect()} == {"2": 3 * 38, "3": 2 * 38, "4": 38}
     assert _lanes_unbuilt(net)
+
+
+def test_lanes_carry_the_lot_status_of_both_ends(stock):
+    net = allocation.Network(stock)
+    status = labels.lot_usage_status(stock)
+    ends = labels.with_lot_status(net.providers, net.receivers, status)
+    carried = labels.transfer_lot_status(network.transfer_lanes(*ends, net.eligible, ["sender_status"], ["lots_here"]))
+    joined = labels.transfer_lot_status(network.transfer_lanes(net.providers, net.receivers, net.eligible), status)
+    assert carried.filter("receiver_status != 'not found'").count() > 0
+    assert _rows(carried) == _rows(joined)
