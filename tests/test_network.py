@@ -101,3 +101,12 @@ def test_lanes_carry_the_lot_status_of_both_ends(stock):
     joined = labels.transfer_lot_status(network.transfer_lanes(net.providers, net.receivers, net.eligible), status)
     assert carried.filter("receiver_status != 'not found'").count() > 0
     assert _rows(carried) == _rows(joined)
+
+
+def test_lanes_carry_the_minimum_days_of_their_receiver(stock):
+    net = allocation.Network(stock)
+    days = labels.minimum_days(stock)
+    sites = labels.with_threshold(net.receivers, days)
+    carried = network.lanes_with_terms(net.providers, sites, net.eligible, ["threshold_units"]).withColumnRenamed("lo", "qty")
+    joined = network.lanes_with_terms(net.providers, net.receivers, net.eligible).withColumnRenamed("lo", "qty")
+    assert _rows(labels.minimum_days_check(carried)) == _rows(labels.minimum_days_check(joined, days, net.receivers))
