@@ -110,3 +110,10 @@ def test_lanes_carry_the_minimum_days_of_their_receiver(stock):
     carried = network.lanes_with_terms(net.providers, sites, net.eligible, ["threshold_units"]).withColumnRenamed("lo", "qty")
     joined = network.lanes_with_terms(net.providers, net.receivers, net.eligible).withColumnRenamed("lo", "qty")
     assert _rows(labels.minimum_days_check(carried)) == _rows(labels.minimum_days_check(joined, days, net.receivers))
+
+
+def test_kept_lanes_are_the_same_in_pieces(stock, monkeypatch):
+    net = allocation.Network(stock)
+    whole = _rows(net.bounds)
+    monkeypatch.setattr(network, "LANES_PER_PIECE", 2)
+    assert whole and _rows(network.lane_bounds(net.caps, net.needs)) == whole
