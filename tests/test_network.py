@@ -117,3 +117,12 @@ def test_kept_lanes_are_the_same_in_pieces(stock, monkeypatch):
     whole = _rows(net.bounds)
     monkeypatch.setattr(network, "LANES_PER_PIECE", 2)
     assert whole and _rows(network.lane_bounds(net.caps, net.needs)) == whole
+
+
+def test_lanes_carry_all_that_their_reason_depends_on(stock):
+    net = allocation.Network(stock)
+    known = labels.lot_usage_status(stock), labels.minimum_days(stock)
+    ends = labels.reason_ends(net.caps, net.needs, *known)
+    carried = network.lane_bounds(*ends, labels.SENDER_LABELS, labels.RECEIVER_LABELS).withColumn("qty", F.col("lo"))
+    joined = labels.transfer_reasons(net.bounds.withColumn("qty", F.col("lo")), net.providers, net.receivers, *known)
+    assert _rows(labels.transfer_reasons(carried)) == _rows(joined)
