@@ -21,7 +21,11 @@ def audit_plan(plan: DataFrame, bounds: DataFrame) -> DataFrame:
     summed in parallel.
     """
     lane_keys = [K.ITEM_ID, "sender_bu", K.LOT_ID, "receiver_bu"]
-    lanes = plan.join(bounds.select(*lane_keys, "cap", "need", "lo", "headroom"), lane_keys, "left")
+    return audit_lanes(plan.join(bounds.select(*lane_keys, "cap", "need", "lo", "headroom"), lane_keys, "left"))
+
+
+def audit_lanes(lanes: DataFrame) -> DataFrame:
+    """The breaches of :func:`audit_plan` for a plan whose lanes carry their own limits."""
     sender = lanes.groupBy(K.ITEM_ID, "sender_bu", K.LOT_ID).agg(
         F.sum("qty").cast("long").alias("load"), F.max("cap").cast("long").alias("limit")
     ).filter(F.col("load") > F.col("limit")).select(

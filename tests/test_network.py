@@ -126,3 +126,11 @@ def test_lanes_carry_all_that_their_reason_depends_on(stock):
     carried = network.lane_bounds(*ends, labels.SENDER_LABELS, labels.RECEIVER_LABELS).withColumn("qty", F.col("lo"))
     joined = labels.transfer_reasons(net.bounds.withColumn("qty", F.col("lo")), net.providers, net.receivers, *known)
     assert _rows(labels.transfer_reasons(carried)) == _rows(joined)
+
+
+def test_lanes_with_their_limits_are_audited_without_a_join(stock):
+    net = allocation.Network(stock)
+    plan = net.bounds.withColumn("qty", F.col("hi") * 2)
+    joined = audit.audit_plan(plan.select("item_id", "sender_bu", "lot_id", "receiver_bu", "qty"), net.bounds)
+    assert joined.count() > 0
+    assert _rows(audit.audit_lanes(plan)) == _rows(joined)
