@@ -134,3 +134,10 @@ def test_lanes_with_their_limits_are_audited_without_a_join(stock):
     joined = audit.audit_plan(plan.select("item_id", "sender_bu", "lot_id", "receiver_bu", "qty"), net.bounds)
     assert joined.count() > 0
     assert _rows(audit.audit_lanes(plan)) == _rows(joined)
+
+
+def test_distinct_lots_keep_small_sketches_of_items_with_few(stock, capsys):
+    found = aggregates.approx_distinct_lots(stock)
+    assert {row.item_id: (row.rows, row.lots, row.sites) for row in found.collect()} == {"77": (5, 3, 4), "88": (2, 1, 2)}
+    found.explain()
+    assert "hll_sketch_agg" in capsys.readouterr().out
