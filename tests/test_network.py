@@ -141,3 +141,10 @@ def test_distinct_lots_keep_small_sketches_of_items_with_few(stock, capsys):
     assert {row.item_id: (row.rows, row.lots, row.sites) for row in found.collect()} == {"77": (5, 3, 4), "88": (2, 1, 2)}
     found.explain()
     assert "hll_sketch_agg" in capsys.readouterr().out
+
+
+def test_items_without_lots_are_planned_without_the_lanes_of_others(stock):
+    net = allocation.Network(stock)
+    part = net.of(surplus.surplus_items(net.strategy))
+    assert {row.item_id for row in part.bounds.collect()} == {"88"}
+    assert _lanes_unbuilt(net)
