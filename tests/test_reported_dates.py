@@ -15,6 +15,12 @@ def test_only_listed_date_forms_parse(spark):
     assert all((row.day == dt.date(2026, 3, 2)) == row.good for row in parsed.collect())
 
 
+def test_a_date_takes_two_passes_over_its_text(spark):
+    assert str(parse_month_first("text")).count("regexp") <= 2
+    rows = spark.createDataFrame([("3/2/2026 0:00",), ("03/02/26 10:11:12.5 PM",), ("2026-03-02 1:02",)], "text string")
+    assert {row.day for row in rows.select(parse_month_first("text").alias("day")).collect()} == {dt.date(2026, 3, 2)}
+
+
 def test_balance_without_target_is_null_even_without_stock(spark):
     rows = spark.createDataFrame([(0.0, 0.0, None, 1.0), (0.0, 0.0, 30.0, 1.0)], "bu_qty_on_hand double, lot_qty_on_hand double, doi_target double, average_item_daily_use double")
     assert sorted(inventory_balance(rows).select(F.col("doi_balance").isNull(), "bu_doi_balance").collect()) == [(False, -30.0), (True, None)]
