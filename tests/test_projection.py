@@ -5,6 +5,7 @@ import random
 import pytest
 
 from stockflow.operators.projection import project_stock
+from stockflow.plans import inventory
 
 SCHEMA = "item_id string, inv_bu string, lot_id string, lot_qty_on_hand double, average_item_daily_use double, days_to_expire int"
 
@@ -55,3 +56,9 @@ def test_missing_figures_and_no_rows(spark):
     found = projected(spark, [("7", "1", "A", None, None, 20), ("7", "1", "B", 4.0, None, None)])
     assert [found["7", "1", period] for period in (1, 2)] == [(0.0, 4.0, 0.0), (0.0, 0.0, 0.0)]
     assert not projected(spark, [])
+
+
+@pytest.mark.parametrize("job", [inventory.stock_projection])
+def test_job_that_goes_through_the_inventory_once_saves_none(spark, small, monkeypatch, job):
+    monkeypatch.setattr(inventory, "_WRITTEN", {})
+    assert all("_report.parquet" in file for file in job(spark, small).inputFiles())
