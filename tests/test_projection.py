@@ -58,7 +58,7 @@ def test_missing_figures_and_no_rows(spark):
     assert not projected(spark, [])
 
 
-@pytest.mark.parametrize("job", [inventory.stock_projection])
+@pytest.mark.parametrize("job", [inventory.stock_projection, inventory.expiry_quantiles])
 def test_job_that_goes_through_the_inventory_once_saves_none(spark, small, monkeypatch, job):
     monkeypatch.setattr(inventory, "_WRITTEN", {})
     assert all("_report.parquet" in file for file in job(spark, small).inputFiles())
