@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import aggregates, allocation, audit, labels, network, surplus
-from stockflow.plans import transfers
+from stockflow.plans import inventory, transfers
 from stockflow.plans.prepare import prepare_inventory
 
 from reports import lot_report, nonlot_report
@@ -148,3 +148,12 @@ def test_items_without_lots_are_planned_without_the_lanes_of_others(stock):
     part = net.of(surplus.surplus_items(net.strategy))
     assert {row.item_id for row in part.bounds.collect()} == {"88"}
     assert _lanes_unbuilt(net)
+
+
+def test_limits_need_no_site_texts(spark, small, monkeypatch):
+    for module, name in ((inventory, "_WRITTEN"), (transfers, "_NETWORKS")):
+        monkeypatch.setattr(module, name, {})
+    caps = transfers.sender_caps(spark, small)
+    assert "bu_address" not in transfers.limits_network(spark, small).providers.columns
+    full = transfers.transfer_network(spark, small).caps.select(caps.columns)
+    assert caps.count() > 0 and caps.exceptAll(full).isEmpty() and full.exceptAll(caps).isEmpty()
