@@ -157,3 +157,18 @@ def test_limits_need_no_site_texts(spark, small, monkeypatch):
     assert "bu_address" not in transfers.limits_network(spark, small).providers.columns
     full = transfers.transfer_network(spark, small).caps.select(caps.columns)
     assert caps.count() > 0 and caps.exceptAll(full).isEmpty() and full.exceptAll(caps).isEmpty()
+
+
+def test_one_pass_finds_the_same_eligible_items(stock):
+    """Repeated rows, null and mixed site statuses, blocked senders and items that nobody uses or holds."""
+    site, item = F.col("inv_bu"), F.col("item_id")
+    status = F.when((site == "1") & (F.col("lot_id") == "A"), None).when((site == "2") & (item == "77"), "Inactive").otherwise("Active")
+    mixed = stock.union(stock).withColumn("bu_item_status", status)
+    blocked = stock.withColumns({"item_id": F.concat(item, F.lit("b")), "can_transfer_inventory": F.lit(0)})
+    idle = stock.withColumns({"item_id": F.concat(item, F.lit("i")), "average_item_daily_use": F.lit(None).cast("double"), "bu_qty_on_hand": F.lit(0.0)})
+    rows = mixed.union(blocked.select(stock.columns)).union(idle.select(stock.columns))
+    expected = network.eligible_items(rows, network.providers(rows), network.receivers(rows))
+    found = network.item_eligibility(rows)
+    assert found.dtypes == expected.dtypes
+    assert _rows(found) == _rows(expected)
+    assert {row.item_id for row in found.filter("eligible").collect()} == {"77", "88"}
