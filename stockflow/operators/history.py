@@ -60,13 +60,19 @@ def observed_daily_use(rows: DataFrame) -> DataFrame:
 def observed_transfers(rows: DataFrame) -> DataFrame:
     """Lots that are new at a site, with every other site whose stock of the lot fell by as much since the report before."""
     rows = rows.filter(F.col(K.LOT_ID).isNotNull())
-    dates = F.broadcast(next_dates(rows))
-    stock = lot_stock(rows)
-    later, earlier = _at_next(stock, "now"), stock.join(dates, K.REPORT_DATE)
-    received = later.join(dates, NEXT_DATE).join(earlier, [*LOT, NEXT_DATE], "left_anti").filter("now > 0")
-    received = received.select(K.ITEM_ID, K.LOT_ID, NEXT_DATE, F.col(K.INV_BU).alias("receiver_bu"), F.col("now").alias("received_units"))
-    fell = earlier.join(later, [*LOT, NEXT_DATE], "left").select(
-        K.ITEM_ID, K.LOT_ID, NEXT_DATE, F.col(K.INV_BU).alias("sender_bu"), (F.col("stock") - F.coalesce("now", F.lit(0.0))).alias("sent_units")
+    # Each row counts as stock before the next report and as stock now, next to the report before.
+    spans = next_dates(rows).select(F.inline(F.array(
+        F.struct(K.REPORT_DATE, NEXT_DATE, F.lit(False).alias("is_now")),
+        F.struct(F.col(NEXT_DATE).alias(K.REPORT_DATE), NEXT_DATE, F.lit(True).alias("is_now")),
+    )))
+    stock = rows.join(F.broadcast(spans), K.REPORT_DATE).groupBy(*LOT, NEXT_DATE).agg(
+        F.sum(F.when(F.col("is_now"), F.col(K.LOT_QTY))).alias("now"), F.sum(F.when(~F.col("is_now"), F.col(K.LOT_QTY))).alias("before")
+    )
+    received = stock.filter("before is null and now > 0").select(
+        K.ITEM_ID, K.LOT_ID, NEXT_DATE, F.col(K.INV_BU).alias("receiver_bu"), F.col("now").alias("received_units")
+    )
+    fell = stock.select(
+        K.ITEM_ID, K.LOT_ID, NEXT_DATE, F.col(K.INV_BU).alias("sender_bu"), (F.col("before") - F.coalesce("now", F.lit(0.0))).alias("sent_units")
     )
     moved = received.join(fell.filter("sent_units > 0"), [K.ITEM_ID, K.LOT_ID, NEXT_DATE]).filter("sent_units >= received_units")
     receipt = Window.partitionBy(K.ITEM_ID, K.LOT_ID, "receiver_bu", NEXT_DATE)

@@ -43,6 +43,12 @@ def test_moved_lots(spark, folder):
     assert [tuple(row) for row in found] == [("77", "A", "1", "3", MAR, 40.0, 42.0, 1)]
 
 
+def test_moved_lots_go_through_the_reports_once_a_side(spark, folder):
+    # Senders and receivers each read both reports for the stock, and both again for the dates.
+    plan = moved_lots(spark, folder)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() <= 8
+
+
 def test_forecast_check(spark, folder):
     # In January both rows of B expire on 21 January after 16 units are used; in February C expires on 20 February.
     found = {row.report_date: tuple(row)[1:] for row in forecast_check(spark, folder).collect()}
