@@ -12,6 +12,7 @@ from stockflow.functions.dates import parse_month_first
 from stockflow.functions.flags import encode_flag
 from stockflow.functions.headers import normalize_header, normalize_header_text
 from stockflow.operators import labels, schema
+from stockflow.operators.cleaning import filter_multi_site
 from stockflow.plans.prepare import prepare_inventory
 from stockflow.settings import Settings
 
@@ -103,3 +104,24 @@ def test_lot_not_found(spark):
     )
     row = labels.transfer_lot_status(lanes, status).first()
     assert row.sender_status == "in use" and row.receiver_status == "not found"
+
+
+def test_large_inventories_are_shuffled_once(spark):
+    # Without broadcast joins, as on large tables: the rows, the sites of each item, and these again to join them.
+    rows = lot_report(spark, [("1", "A", 10, 9, 1), ("2", "B", 10, 9, 1)])
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        plan = prepare_inventory(rows, empty_nonlot(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("+- Exchange hashpartitioning") <= 3, plan
+
+
+def test_rows_without_a_site_stay_with_their_item(spark):
+    rows = [("7", "1"), ("7", "2"), ("7", None), ("8", "1"), ("8", None)]
+    kept = filter_multi_site(spark.createDataFrame(rows, "item_id string, inv_bu string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([("7", "1", 2), ("7", "2", 2), ("7", None, 2)], key=str)
